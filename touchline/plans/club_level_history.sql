@@ -12,7 +12,7 @@ WITH r AS (
     )
     WHERE rn = 1
 )
-SELECT Club, Level, min("From") AS span_from, arg_max_null("To", "From") AS span_to, count(*) AS intervals
+SELECT Club, Level, min("From") AS span_from, arg_max("To", "From") AS span_to, count(*) AS intervals
 FROM (
     SELECT *, sum(chg) OVER (PARTITION BY Club ORDER BY "From" ROWS UNBOUNDED PRECEDING) AS span
     FROM (

@@ -17,6 +17,6 @@ ends AS (
     FROM r, unnest(generate_series(date_trunc('month', "From"), date_trunc('month', "To"), INTERVAL 1 MONTH)) AS t(m)
     WHERE "From" IS NOT NULL AND "To" IS NOT NULL AND "From" <= "To"
 )
-SELECT Club, month_end, arg_max_null(Elo, "From") AS Elo
+SELECT Club, month_end, arg_max(Elo, "From") AS Elo
 FROM ends WHERE month_end BETWEEN "From" AND "To"
 GROUP BY Club, month_end

@@ -9,6 +9,6 @@ WITH v AS (
 )
 SELECT Club, "From", count(*) AS versions,
        CAST(count(DISTINCT Elo) + max(CASE WHEN Elo IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_elos,
-       arg_max_null(Elo, version) AS first_elo, arg_min_null(Elo, version) AS last_elo
+       arg_max(Elo, version) AS first_elo, arg_min(Elo, version) AS last_elo
 FROM v GROUP BY Club, "From"
 HAVING count(DISTINCT Elo) + max(CASE WHEN Elo IS NULL THEN 1 ELSE 0 END) > 1
