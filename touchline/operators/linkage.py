@@ -46,23 +46,12 @@ def name_tokens(name: str) -> F.Column:
     )
 
 
-def _tokens(df: DataFrame, id_col: str, name: str, block: str) -> DataFrame:
-    usable = df.where(F.col(name).isNotNull() & F.col(block).isNotNull() & (F.length(F.col(name)) > 0))
-    return usable.select(
-        F.col(id_col).alias("__id"),
-        F.col(block).alias("__block"),
-        F.col(name).alias("__name"),
-        F.length(F.col(name)).alias("__len"),
-        F.explode(name_tokens(name)).alias("__tok"),
-    )
-
-
 def _prefixes(tokens: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
     """Keep each name's ``L - floor(L t)`` rarest tokens (ties broken by the token itself)."""
     ranked = tokens.join(freq, "__tok", "left").withColumn(
         "__rank",
         F.row_number().over(
-            Window.partitionBy("__id").orderBy(F.col("__freq").asc(), F.col("__tok.ch"), F.col("__tok.occ"))
+            Window.partitionBy("__s", "__id").orderBy(F.col("__freq").asc(), F.col("__tok.ch"), F.col("__tok.occ"))
         ),
     )
     keep = F.col("__len") - F.floor(F.col("__len") * F.lit(threshold))
@@ -82,35 +71,64 @@ def similar_pairs(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """All ``(left_id, right_id, score)`` with equal blocks and ``score > threshold``, exactly."""
-    lt = _tokens(left, left_id, left_name, left_block)
-    rt = _tokens(right, right_id, right_name, right_block)
-    # Global token order: document frequency over both sides. The table has one row per
-    # distinct (character, occurrence), so it is bounded by the alphabet times the longest
-    # name, whatever the number of records.
-    freq = (
-        lt.select("__tok")
-        .unionByName(rt.select("__tok"))
-        .groupBy("__tok")
-        .agg(F.count("*").alias("__freq"))
+    both = left.select(
+        F.lit(0).alias("__src"), F.col(left_id).alias("__id"), F.col(left_name).alias("__name"),
+        F.col(left_block).alias("__block"),
+    ).unionByName(
+        right.select(
+            F.lit(1).alias("__src"), F.col(right_id).alias("__id"), F.col(right_name).alias("__name"),
+            F.col(right_block).alias("__block"),
+        )
+    )
+    pairs = similar_pairs_across(both, source="__src", id_col="__id", name="__name", block="__block", threshold=threshold)
+    return pairs.select(F.col("left_id").alias(left_id), F.col("right_id").alias(right_id), "score")
+
+
+def similar_pairs_across(
+    records: DataFrame,
+    *,
+    source: str,
+    id_col: str,
+    name: str,
+    block: str,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Linked pairs between records of different sources, in one pass over all sources.
+
+    ``records`` has one row per ``(source, id)``. Returns ``left_source``, ``left_id``,
+    ``right_source``, ``right_id`` and ``score`` with ``left_source < right_source``.
+    """
+    recs = records.select(
+        F.col(source).alias("__s"), F.col(id_col).alias("__id"), F.col(name).alias("__name0"), F.col(block).alias("__b0")
+    )
+    tokens = (
+        recs.where(F.col("__name0").isNotNull() & F.col("__b0").isNotNull() & (F.length("__name0") > 0))
+        .select(
+            "__s", "__id", F.col("__b0").alias("__block"), F.col("__name0").alias("__name"),
+            F.length("__name0").alias("__len"), F.explode(name_tokens("__name0")).alias("__tok"),
+        )
     )
-    lp = _prefixes(lt, freq, threshold)
-    rp = _prefixes(rt, freq, threshold)
-    l = lp.select(
-        F.col("__id").alias("__lid"), F.col("__block").alias("__lb"), "__tok",
+    # Global token order: frequency over all sources. The table has one row per distinct
+    # (character, occurrence), bounded by the alphabet times the longest name, whatever the
+    # number of records.
+    freq = tokens.groupBy("__tok").agg(F.count("*").alias("__freq"))
+    pre = _prefixes(tokens, freq, threshold)
+    l = pre.select(
+        F.col("__s").alias("__ls"), F.col("__id").alias("__lid"), F.col("__block").alias("__lb"), "__tok",
         F.col("__name").alias("__ln"), F.col("__len").alias("__ll"),
     )
-    r = rp.select(
-        F.col("__id").alias("__rid"), F.col("__block").alias("__rb"), F.col("__tok").alias("__rtok"),
-        F.col("__name").alias("__rn"), F.col("__len").alias("__rl"),
+    r = pre.select(
+        F.col("__s").alias("__rs"), F.col("__id").alias("__rid"), F.col("__block").alias("__rb"),
+        F.col("__tok").alias("__rtok"), F.col("__name").alias("__rn"), F.col("__len").alias("__rl"),
     )
     m = F.greatest(F.col("__ll"), F.col("__rl"))
-    bound = max_distance(m, threshold)
     cand = (
         l.join(r, (l["__lb"] == r["__rb"]) & (l["__tok"] == r["__rtok"]))
+        .where(F.col("__ls") < F.col("__rs"))
         # length filter: the distance is at least the difference in length
-        .where(F.abs(F.col("__ll") - F.col("__rl")) <= bound)
-        .select("__lid", "__rid", "__ln", "__rn")
-        .dropDuplicates(["__lid", "__rid"])
+        .where(F.abs(F.col("__ll") - F.col("__rl")) <= max_distance(m, threshold))
+        .select("__ls", "__lid", "__rs", "__rid", "__ln", "__rn")
+        .dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
     )
     mm = longer_length("__ln", "__rn")
     d = bounded_distance("__ln", "__rn", F.greatest(max_distance(mm, threshold), F.lit(0)))
@@ -120,7 +138,10 @@ def similar_pairs(
         .where(F.col("__d") >= 0)
         .withColumn("score", score)
         .where(F.col("score") > F.lit(threshold))
-        .select(F.col("__lid").alias(left_id), F.col("__rid").alias(right_id), "score")
+        .select(
+            F.col("__ls").alias("left_source"), F.col("__lid").alias("left_id"),
+            F.col("__rs").alias("right_source"), F.col("__rid").alias("right_id"), "score",
+        )
     )
 
 

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.similarity import DEFAULT_THRESHOLD
 from touchline.operators.contract import conform
-from touchline.operators.linkage import record_id, similar_pairs
+from touchline.operators.linkage import record_id, similar_pairs_across
 from touchline.plans.players import normalize
 from touchline.schemas import BLENDED_PLAYER, PLAYER, PLAYER_EXTRA, PLAYER_ID_TABLE
-from touchline.session import job_folder
+from touchline.session import job_folder, materialize
 from touchline.sources.raw import read_providers
 from touchline.sources.tables import Layers, insert_overwrite
 
@@ -50,21 +50,27 @@ def distinct_records(df: DataFrame, k: int) -> DataFrame:
     )
 
 
-def pairs_between(a: DataFrame, ka: int, b: DataFrame, kb: int, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    return similar_pairs(
-        a,
-        b,
-        left_id=f"id{ka}",
-        right_id=f"id{kb}",
-        left_name=f"name{ka}",
-        right_name=f"name{kb}",
-        left_block=f"dob{ka}",
-        right_block=f"dob{kb}",
-        threshold=threshold,
+def all_pairs(*records: tuple[int, DataFrame], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Linked record pairs between every two providers, found in one pass over all records."""
+    parts = [
+        d.select(F.lit(k).alias("src"), F.col(f"id{k}").alias("id"), F.col(f"name{k}").alias("name"),
+                 F.col(f"dob{k}").alias("dob"))
+        for k, d in records
+    ]
+    allrec = parts[0]
+    for p in parts[1:]:
+        allrec = allrec.unionByName(p)
+    return similar_pairs_across(allrec, source="src", id_col="id", name="name", block="dob", threshold=threshold)
+
+
+def pairs_of(pairs: DataFrame, ka: int, kb: int) -> DataFrame:
+    return pairs.where((F.col("left_source") == ka) & (F.col("right_source") == kb)).select(
+        F.col("left_id").alias(f"id{ka}"), F.col("right_id").alias(f"id{kb}"), "score"
     )
 
 
 def _null_side(k: int, struct_type) -> list[F.Column]:
+    """An absent provider: NULL id and NULL record."""
     return [
         F.lit(None).cast("struct<h1:bigint,h2:bigint>").alias(f"id{k}"),
         F.lit(None).cast(struct_type).alias(f"r{k}"),
@@ -74,48 +80,59 @@ def _null_side(k: int, struct_type) -> list[F.Column]:
 def blend_records(p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Linked record sets before copy expansion: ``id1..3``, ``r1..3`` (NULL when absent), ``n`` copies.
 
-    ``p1``..``p3`` are normalized provider lists.
+    ``p1``..``p3`` are normalized provider lists. The distinct records and the linked pairs
+    are each saved once (``materialize``) because every later join reads them again.
     """
-    d1, d2, d3 = distinct_records(p1, 1), distinct_records(p2, 2), distinct_records(p3, 3)
-    t1, t2, t3 = (d.schema[f"r{k}"].dataType for k, d in ((1, d1), (2, d2), (3, d3)))
+    p3_full = p3.select(
+        *[F.col(f) if f in p3.columns else F.lit(None).cast(PLAYER_EXTRA[f].dataType).alias(f) for f in EXTRA_FIELDS]
+    )
+    recs = materialize(
+        distinct_records(p1, 0).withColumn("src", F.lit(1))
+        .unionByName(distinct_records(p2, 0).withColumn("src", F.lit(2)))
+        .unionByName(distinct_records(p3_full, 0).withColumn("src", F.lit(3)))
+    )
 
-    p12 = pairs_between(d1, 1, d2, 2, threshold).select("id1", "id2")
-    both = p12.join(d1.select("id1", "r1", "n1"), "id1").join(d2.select("id2", "r2", "n2"), "id2")
-    ab = (
-        both.select("id1", "r1", "id2", "r2", (F.col("n1") * F.col("n2")).alias("n"))
-        .unionByName(
-            d1.join(p12.select("id1"), "id1", "left_anti").select("id1", "r1", *_null_side(2, t2), F.col("n1").alias("n"))
+    def side(k: int) -> DataFrame:
+        return recs.where(F.col("src") == k).select(
+            F.col("id0").alias(f"id{k}"), F.col("r0").alias(f"r{k}"), F.col("n0").alias(f"n{k}")
         )
-        .unionByName(
-            d2.join(p12.select("id2"), "id2", "left_anti").select(*_null_side(1, t1), "id2", "r2", F.col("n2").alias("n"))
+
+    d1, d2, d3 = side(1), side(2), side(3)
+    t = recs.schema["r0"].dataType
+    pairs = materialize(
+        similar_pairs_across(
+            recs.select("src", F.col("id0").alias("id"), F.col("name0").alias("name"), F.col("dob0").alias("dob")),
+            source="src", id_col="id", name="name", block="dob", threshold=threshold,
         )
     )
 
-    p13 = pairs_between(d1, 1, d3, 3, threshold).select("id1", "id3")
-    p23 = pairs_between(d2, 2, d3, 3, threshold).select("id2", "id3")
-    keys = ab.select("id1", "id2")
-    abc = (
-        keys.where(F.col("id1").isNotNull()).join(p13, "id1")
-        .unionByName(keys.where(F.col("id2").isNotNull()).join(p23, "id2"))
-        .distinct()
+    p12 = pairs_of(pairs, 1, 2).select("id1", "id2")
+    both = p12.join(d1, "id1").join(d2, "id2")
+    ab = (
+        both.select("id1", "r1", "id2", "r2", (F.col("n1") * F.col("n2")).alias("n"))
+        .unionByName(d1.join(p12, "id1", "left_anti").select("id1", "r1", *_null_side(2, t), F.col("n1").alias("n")))
+        .unionByName(d2.join(p12, "id2", "left_anti").select(*_null_side(1, t), "id2", "r2", F.col("n2").alias("n")))
     )
 
+    p13 = pairs_of(pairs, 1, 3).select("id1", "id3")
+    p23 = pairs_of(pairs, 2, 3).select("id2", "id3")
+    via1 = ab.where(F.col("id1").isNotNull()).join(p13, "id1").select("id1", "id2", "id3")
+    via2 = ab.where(F.col("id2").isNotNull()).join(p23, "id2").select("id1", "id2", "id3")
+    abc = via1.unionByName(via2).distinct()
+
     def same_ab(left: DataFrame, right: DataFrame):
         return left["id1"].eqNullSafe(right["__k1"]) & left["id2"].eqNullSafe(right["__k2"])
 
     abc_k = abc.select(F.col("id1").alias("__k1"), F.col("id2").alias("__k2"), "id3")
     matched = (
         ab.join(abc_k, same_ab(ab, abc_k))
-        .join(d3.select("id3", "r3", "n3"), "id3")
-        .select("id1", "r1", "id2", "r2", "id3", "r3", (F.col("n") * F.col("n3")).alias("n"))
-    )
-    abc_keys = abc_k.select("__k1", "__k2").distinct()
-    ab_alone = ab.join(abc_keys, same_ab(ab, abc_keys), "left_anti").select(
-        "id1", "r1", "id2", "r2", *_null_side(3, t3), "n"
+        .join(d3, "id3")
+        .select("id1", "r1", "id2", "r2", "id3", F.col("r3"), (F.col("n") * F.col("n3")).alias("n"))
     )
-    linked3 = p13.select("id3").unionByName(p23.select("id3")).distinct()
+    ab_alone = ab.join(abc_k, same_ab(ab, abc_k), "left_anti").select("id1", "r1", "id2", "r2", *_null_side(3, t), "n")
+    linked3 = pairs.where(F.col("right_source") == 3).select(F.col("right_id").alias("id3"))
     c_alone = d3.join(linked3, "id3", "left_anti").select(
-        *_null_side(1, t1), *_null_side(2, t2), "id3", "r3", F.col("n3").alias("n")
+        *_null_side(1, t), *_null_side(2, t), "id3", "r3", F.col("n3").alias("n")
     )
     return matched.unionByName(ab_alone).unionByName(c_alone)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +35,14 @@ def as_local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and return a DataFrame over it.
+
+    Used where a job reads one intermediate result many times: later stages scan the saved
+    rows instead of recomputing them, and a lost executor does not send the job back to the
+    raw input.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
