@@ -279,6 +279,112 @@ def coverage(crosswalk_rows: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("rows"))
 
 
+def linkable_records(normalized: DataFrame) -> DataFrame:
+    """Distinct ``(provider, provider_id, player_name, date_of_birth)`` with no NULLs; the id is the triple."""
+    return (
+        normalized.where(
+            F.col("provider_id").isNotNull() & F.col("player_name").isNotNull() & F.col("date_of_birth").isNotNull()
+        )
+        .select("provider", "provider_id", "player_name", "date_of_birth")
+        .distinct()
+        .withColumn("rid", F.struct("provider_id", "player_name", "date_of_birth"))
+    )
+
+
+def record_pairs(normalized: DataFrame, providers=(1, 2, 3), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Linked pairs of distinct records between the given providers (exact, see ``similar_pairs_across``)."""
+    recs = linkable_records(normalized.where(F.col("provider").isin(*providers)))
+    return similar_pairs_across(
+        recs, source="provider", id_col="rid", name="player_name", block="date_of_birth", threshold=threshold
+    )
+
+
+def best_matches(pairs12: DataFrame) -> DataFrame:
+    """Pairs of provider 1 and 2 records that are each other's best candidate.
+
+    A record's best candidate has the highest score, then the smaller provider id, then the
+    smaller name. Each side's best is one aggregate (``min`` of a struct), which combines
+    partially before the shuffle, so a record with very many candidates is never gathered
+    into one group.
+    """
+    p = pairs12.where((F.col("left_source") == 1) & (F.col("right_source") == 2))
+    best_for_left = p.groupBy("left_id").agg(
+        F.min(F.struct((-F.col("score")).alias("s"), F.col("right_id.provider_id").alias("i"),
+                       F.col("right_id.player_name").alias("n"), F.col("right_id").alias("id"))).alias("b")
+    ).select(F.col("left_id").alias("__l"), F.col("b.id").alias("__lbest"))
+    best_for_right = p.groupBy("right_id").agg(
+        F.min(F.struct((-F.col("score")).alias("s"), F.col("left_id.provider_id").alias("i"),
+                       F.col("left_id.player_name").alias("n"), F.col("left_id").alias("id"))).alias("b")
+    ).select(F.col("right_id").alias("__r"), F.col("b.id").alias("__rbest"))
+    mutual = (
+        p.join(best_for_left, (p["left_id"] == best_for_left["__l"]) & (p["right_id"] == best_for_left["__lbest"]))
+        .join(best_for_right, (p["right_id"] == best_for_right["__r"]) & (p["left_id"] == best_for_right["__rbest"]))
+    )
+    return mutual.select(
+        F.col("left_id.provider_id").alias("provider_id1"), F.col("right_id.provider_id").alias("provider_id2"), "score"
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its connected component.
+
+    ``nodes`` has a column ``node``; ``edges`` has ``a`` and ``b`` (same type as ``node``,
+    any orderable type). Min-label propagation with pointer jumping: each round every node
+    takes the smallest label among itself and its neighbours, then the label of that label.
+    Each round is a join and a partial aggregate; labels are saved every round so the plan
+    stays short. It stops when a round changes nothing, with no round limit.
+    """
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(both.where(F.col("a") != F.col("b")).distinct())
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
+    while True:
+        via = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
+        step = materialize(labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label")))
+        target = step.select(F.col("node").alias("__tn"), F.col("label").alias("__tl"))
+        hop = step.join(target, step["label"] == target["__tn"], "left").select(
+            "node", F.coalesce(F.col("__tl"), F.col("label")).alias("label")
+        )
+        new = materialize(hop)
+        old = labels.select("node", F.col("label").alias("__old"))
+        changed = new.join(old, "node").where(F.col("label") != F.col("__old")).count()
+        labels = new
+        if changed == 0:
+            return labels
+
+
+def clusters(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """One cluster per connected component of the fuzzy-link graph over provider records."""
+    nodes = (
+        normalized.where(F.col("provider_id").isNotNull())
+        .select(F.struct("provider", "provider_id").alias("node"))
+        .distinct()
+    )
+    pairs = record_pairs(normalized, threshold=threshold)
+    edges = pairs.select(
+        F.struct(F.col("left_source").alias("provider"), F.col("left_id.provider_id").alias("provider_id")).alias("a"),
+        F.struct(F.col("right_source").alias("provider"), F.col("right_id.provider_id").alias("provider_id")).alias("b"),
+    )
+    labels = connected_components(nodes, edges)
+    return labels.select(
+        F.col("node.provider").cast("int").alias("provider"),
+        F.col("node.provider_id").alias("provider_id"),
+        F.col("label.provider").cast("int").alias("cluster_provider"),
+        F.col("label.provider_id").alias("cluster_id"),
+    )
+
+
+def name_linkage(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Links between providers 1 and 2 by id with their score.
+
+    The candidate filter used here is exact, so no linked pair is lost: the result has full
+    recall and exact scores.
+    """
+    pairs = record_pairs(normalized, providers=(1, 2), threshold=threshold)
+    return pairs.select(
+        F.col("left_id.provider_id").alias("provider_id1"), F.col("right_id.provider_id").alias("provider_id2"), "score"
+    ).distinct()
+
+
 # Runners.
 
 
@@ -318,3 +424,21 @@ def run_crosswalk_id_collisions(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_provider_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage(crosswalk_view(_records(spark, source_dir)))
+
+
+def _normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    from touchline.plans.players import normalize_all
+
+    return normalize_all(*read_providers(spark, source_dir))
+
+
+def run_crosswalk_best_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    return best_matches(record_pairs(_normalized(spark, source_dir), providers=(1, 2)))
+
+
+def run_crosswalk_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clusters(_normalized(spark, source_dir))
+
+
+def run_approx_name_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return name_linkage(_normalized(spark, source_dir))
