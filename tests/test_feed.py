@@ -33,3 +33,20 @@ def test_one_file_per_response(spark, sf0001):
     files = spark.read.text(f"{out}/landing").select(F.input_file_name().alias("f"), "fetch_id").distinct()
     per = files.groupBy("fetch_id").count().collect()
     assert per and all(r["count"] == 1 for r in per)
+
+
+def test_medallion_refresh_equals_summary_over_feed_ratings(spark, sf001):
+    from touchline.operators.dedup import latest_per_key
+    from touchline.plans.medallion import run_medallion_refresh
+    from touchline.plans.ratings import CLUB_ELO_COLUMNS
+    from touchline.plans.summary import summarize
+
+    responses = read_raw(spark, sf001, "rating_feed")
+    lines = feed.parsed_lines(feed.payload_lines(responses))
+    stamped = lines.join(responses.select("fetch_id", F.col("requested_at").alias("file_modification_time")), "fetch_id")
+    ratings = latest_per_key(
+        stamped.where(F.col("Club").isNotNull()), ["Club", "From"], ["file_modification_time", "fetch_id", "line_no"]
+    ).select(*CLUB_ELO_COLUMNS)
+    expected = summarize(ratings, read_raw(spark, sf001, "match_info"), read_raw(spark, sf001, "match_stats"))
+    actual = run_medallion_refresh(spark, sf001)
+    assert_same_rows(rows_of_spark(actual), rows_of_spark(expected), "medallion")
