@@ -107,7 +107,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return j.where(broken).select("fetch_id", "line_no", "line")
 
 
-def land_payloads(lines: DataFrame, landing: str) -> None:
+def land_payloads(lines: DataFrame, landing: str, overwrite: bool = False) -> None:
     """Write one file per response: ``fetch_id=<id>/part-*``, header first, lines in body order."""
     text = lines.select(
         "fetch_id",
@@ -120,7 +120,7 @@ def land_payloads(lines: DataFrame, landing: str) -> None:
         text.repartition("fetch_id")
         .sortWithinPartitions("fetch_id", "line_no")
         .select("fetch_id", "value")
-        .write.mode("append")
+        .write.mode("overwrite" if overwrite else "append")
         .partitionBy("fetch_id")
         .option("encoding", "UTF-8")
         .text(landing)
@@ -145,16 +145,26 @@ def _landed_schema(spark: SparkSession):
     return StructType([StructField(n, StringType(), True) for n in ("line_no",) + FIELDS])
 
 
-def land_feed(spark: SparkSession, responses: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Check and land every response under ``folder``; returns (landed lines, error records).
+def land_feed(
+    spark: SparkSession,
+    responses: DataFrame,
+    folder: str,
+    overwrite: bool = False,
+    landing: str | None = None,
+    errors: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Check and land every response; returns (landed lines, error records).
 
-    Error records are written to ``folder/errors`` and payload files to ``folder/landing``.
+    Payload files go to ``landing`` (default ``folder/landing``) and error records to
+    ``errors`` (default ``folder/errors``). With ``overwrite`` both are replaced, which makes
+    landing one batch into its own folders idempotent.
     """
-    errors = feed_errors(responses)
-    errors.write.mode("append").parquet(f"{folder}/errors")
+    landing = landing or f"{folder}/landing"
+    errors = errors or f"{folder}/errors"
+    feed_errors(responses).write.mode("overwrite" if overwrite else "append").parquet(errors)
     lines = materialize(payload_lines(responses))
-    land_payloads(lines, f"{folder}/landing")
-    return parsed_lines(lines), spark.read.parquet(f"{folder}/errors")
+    land_payloads(lines, landing, overwrite)
+    return parsed_lines(lines), spark.read.parquet(errors)
 
 
 def run_feed_landing(spark: SparkSession, source_dir: str) -> DataFrame:

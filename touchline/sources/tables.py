@@ -95,3 +95,10 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table after dropping any cached file listing, so rows written by other
+    sessions (streaming micro-batches run in their own) are visible."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
