@@ -97,7 +97,8 @@ EDGE_NAMES = [
 ]
 
 
-def test_similar_pairs_equals_all_pairs_check(spark):
+@pytest.mark.parametrize("small_block", [0, 1_000_000])
+def test_similar_pairs_equals_all_pairs_check(spark, small_block):
     rng = random.Random(7)
     alphabet = "aabbcdeé "
     left = [f"{x}" for x, _ in EDGE_NAMES] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(150)]
@@ -110,7 +111,7 @@ def test_similar_pairs_equals_all_pairs_check(spark):
     ldf = spark.createDataFrame([(i, n, day if i % 9 else None) for i, n in enumerate(left)], schema)
     rdf = spark.createDataFrame([(i, n, day) for i, n in enumerate(right)], schema)
     got = similar_pairs(ldf, rdf, left_id="id", right_id="id", left_name="name", right_name="name",
-                        left_block="dob", right_block="dob")
+                        left_block="dob", right_block="dob", small_block=small_block)
     got = got.toDF("l", "r", "score")
     expected = []
     for i, a in enumerate(left):

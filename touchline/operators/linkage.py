@@ -3,7 +3,8 @@
 A pair links when both block keys are equal and non-NULL and ``score(a, b) > t`` (see
 :mod:`touchline.functions.similarity`). Joining on the block key alone compares every pair
 inside a block, and one crowded block (a placeholder birth date, say) makes that quadratic
-in a single task. ``similar_pairs`` finds exactly the same pairs without enumerating blocks:
+in a single task. ``similar_pairs`` finds exactly the same pairs and compares pair by pair
+only inside small blocks; crowded blocks are never enumerated:
 
 1. **Count filter.** A name is a multiset of characters; tag the k-th occurrence of a
    character as token ``(char, k)`` so it becomes a set. ``d`` edits change at most ``d``
@@ -28,7 +29,7 @@ counting copies rather than linking each copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.similarity import DEFAULT_THRESHOLD, bounded_distance, longer_length, max_distance
@@ -46,16 +47,47 @@ def name_tokens(name: str) -> F.Column:
     )
 
 
-def _prefixes(tokens: DataFrame, freq: DataFrame, threshold: float) -> DataFrame:
-    """Keep each name's ``L - floor(L t)`` rarest tokens (ties broken by the token itself)."""
-    ranked = tokens.join(freq, "__tok", "left").withColumn(
-        "__rank",
-        F.row_number().over(
-            Window.partitionBy("__s", "__id").orderBy(F.col("__freq").asc(), F.col("__tok.ch"), F.col("__tok.occ"))
-        ),
+# The token order is taken from the data only while the table of distinct tokens stays
+# this small; it has one row per (character, occurrence), so real names stay far below it.
+MAX_RANKED_TOKENS = 50_000
+
+
+def _token_rarity(tokens: DataFrame) -> dict | None:
+    """Frequency of every distinct token, or None when there are too many to ship to tasks."""
+    freq = tokens.groupBy("__tok").agg(F.count("*").alias("__freq"))
+    rows = freq.limit(MAX_RANKED_TOKENS + 1).collect()
+    if len(rows) > MAX_RANKED_TOKENS:
+        return None
+    return {(r["__tok"]["ch"], r["__tok"]["occ"]): r["__freq"] for r in rows}
+
+
+def _prefixes(names: DataFrame, threshold: float, rarity: dict | None) -> DataFrame:
+    """Explode each name's ``L - floor(L t)`` rarest tokens (ties broken by the token itself).
+
+    Ranking happens inside each row: tokens get their global frequency from a literal map,
+    are sorted and sliced, so no shuffle is needed to pick a prefix.
+    """
+    toks = name_tokens("__name")
+    if rarity:
+        keys = F.array(*[F.lit(f"{occ}:{ch}") for (ch, occ) in rarity])
+        vals = F.array(*[F.lit(int(v)) for v in rarity.values()])
+        lookup = F.map_from_arrays(keys, vals)
+        weight = lambda t: F.coalesce(
+            F.element_at(lookup, F.concat(t["occ"].cast("string"), F.lit(":"), t["ch"])), F.lit(0)
+        )
+    else:
+        # Without a data-driven order, any fixed total order keeps the filter exact.
+        weight = lambda t: F.xxhash64(t["ch"], t["occ"])
+    ranked = F.array_sort(F.transform(toks, lambda t: F.struct(weight(t).alias("w"), t["ch"].alias("ch"), t["occ"].alias("occ"))))
+    keep = (F.col("__len") - F.floor(F.col("__len") * F.lit(threshold))).cast("int")
+    return names.withColumn("__tok", F.explode(F.slice(ranked, F.lit(1), keep))).withColumn(
+        "__tok", F.struct(F.col("__tok.ch").alias("ch"), F.col("__tok.occ").alias("occ"))
     )
-    keep = F.col("__len") - F.floor(F.col("__len") * F.lit(threshold))
-    return ranked.where(F.col("__rank") <= keep).drop("__rank", "__freq")
+
+
+# Blocks with at most this many names are compared pair by pair; larger ones go through
+# the prefix filter, so no block ever costs more than this squared in one join group.
+SMALL_BLOCK = 64
 
 
 def similar_pairs(
@@ -69,6 +101,7 @@ def similar_pairs(
     left_block: str,
     right_block: str,
     threshold: float = DEFAULT_THRESHOLD,
+    small_block: int | None = None,
 ) -> DataFrame:
     """All ``(left_id, right_id, score)`` with equal blocks and ``score > threshold``, exactly."""
     both = left.select(
@@ -80,7 +113,10 @@ def similar_pairs(
             F.col(right_block).alias("__block"),
         )
     )
-    pairs = similar_pairs_across(both, source="__src", id_col="__id", name="__name", block="__block", threshold=threshold)
+    pairs = similar_pairs_across(
+        both, source="__src", id_col="__id", name="__name", block="__block", threshold=threshold,
+        small_block=SMALL_BLOCK if small_block is None else small_block,
+    )
     return pairs.select(F.col("left_id").alias(left_id), F.col("right_id").alias(right_id), "score")
 
 
@@ -92,44 +128,58 @@ def similar_pairs_across(
     name: str,
     block: str,
     threshold: float = DEFAULT_THRESHOLD,
+    small_block: int = SMALL_BLOCK,
 ) -> DataFrame:
     """Linked pairs between records of different sources, in one pass over all sources.
 
     ``records`` has one row per ``(source, id)``. Returns ``left_source``, ``left_id``,
     ``right_source``, ``right_id`` and ``score`` with ``left_source < right_source``.
+
+    Small blocks (at most ``small_block`` names) are joined on the block key alone: every
+    pair is compared, at most ``small_block`` squared per block. Larger blocks are joined on
+    ``(block, prefix token)`` instead, which never forms a group per block. Both routes are
+    exact, so the split only changes the cost.
     """
     recs = records.select(
         F.col(source).alias("__s"), F.col(id_col).alias("__id"), F.col(name).alias("__name0"), F.col(block).alias("__b0")
     )
-    tokens = (
-        recs.where(F.col("__name0").isNotNull() & F.col("__b0").isNotNull() & (F.length("__name0") > 0))
-        .select(
-            "__s", "__id", F.col("__b0").alias("__block"), F.col("__name0").alias("__name"),
-            F.length("__name0").alias("__len"), F.explode(name_tokens("__name0")).alias("__tok"),
-        )
-    )
-    # Global token order: frequency over all sources. The table has one row per distinct
-    # (character, occurrence), bounded by the alphabet times the longest name, whatever the
-    # number of records.
-    freq = tokens.groupBy("__tok").agg(F.count("*").alias("__freq"))
-    pre = _prefixes(tokens, freq, threshold)
-    l = pre.select(
-        F.col("__s").alias("__ls"), F.col("__id").alias("__lid"), F.col("__block").alias("__lb"), "__tok",
-        F.col("__name").alias("__ln"), F.col("__len").alias("__ll"),
-    )
-    r = pre.select(
-        F.col("__s").alias("__rs"), F.col("__id").alias("__rid"), F.col("__block").alias("__rb"),
-        F.col("__tok").alias("__rtok"), F.col("__name").alias("__rn"), F.col("__len").alias("__rl"),
-    )
-    m = F.greatest(F.col("__ll"), F.col("__rl"))
-    cand = (
-        l.join(r, (l["__lb"] == r["__rb"]) & (l["__tok"] == r["__rtok"]))
-        .where(F.col("__ls") < F.col("__rs"))
-        # length filter: the distance is at least the difference in length
-        .where(F.abs(F.col("__ll") - F.col("__rl")) <= max_distance(m, threshold))
-        .select("__ls", "__lid", "__rs", "__rid", "__ln", "__rn")
-        .dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
+    names = recs.where(F.col("__name0").isNotNull() & F.col("__b0").isNotNull() & (F.length("__name0") > 0)).select(
+        "__s", "__id", F.col("__b0").alias("__block"), F.col("__name0").alias("__name"), F.length("__name0").alias("__len")
     )
+    # Names per block: one row per distinct block key (for birth dates, bounded by the calendar).
+    sizes = names.groupBy("__block").agg(F.count("*").alias("__bsize"))
+    sized = names.join(sizes, "__block")
+    small = sized.where(F.col("__bsize") <= small_block).drop("__bsize")
+    large = sized.where(F.col("__bsize") > small_block).drop("__bsize")
+
+    def sides(df: DataFrame, key: list[str]):
+        l = df.select(
+            F.col("__s").alias("__ls"), F.col("__id").alias("__lid"), F.col("__block").alias("__lb"),
+            *[F.col(k).alias(f"__l_{k}") for k in key],
+            F.col("__name").alias("__ln"), F.col("__len").alias("__ll"),
+        )
+        r = df.select(
+            F.col("__s").alias("__rs"), F.col("__id").alias("__rid"), F.col("__block").alias("__rb"),
+            *[F.col(k).alias(f"__r_{k}") for k in key],
+            F.col("__name").alias("__rn"), F.col("__len").alias("__rl"),
+        )
+        cond = l["__lb"] == r["__rb"]
+        for k in key:
+            cond = cond & (l[f"__l_{k}"] == r[f"__r_{k}"])
+        m = F.greatest(F.col("__ll"), F.col("__rl"))
+        return (
+            l.join(r, cond)
+            .where(F.col("__ls") < F.col("__rs"))
+            # length filter: the distance is at least the difference in length
+            .where(F.abs(F.col("__ll") - F.col("__rl")) <= max_distance(m, threshold))
+            .select("__ls", "__lid", "__rs", "__rid", "__ln", "__rn")
+        )
+
+    cand_small = sides(small, [])
+    # Global token order for the prefix route: rarest first, by frequency in crowded blocks.
+    rarity = _token_rarity(large.select(F.explode(name_tokens("__name")).alias("__tok")))
+    cand_large = sides(_prefixes(large, threshold, rarity), ["__tok"]).dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
+    cand = cand_small.unionByName(cand_large)
     mm = longer_length("__ln", "__rn")
     d = bounded_distance("__ln", "__rn", F.greatest(max_distance(mm, threshold), F.lit(0)))
     score = (mm - d).cast("double") / mm.cast("double")
