@@ -49,7 +49,7 @@ def name_tokens(name: str) -> F.Column:
 
 # The token order is taken from the data only while the table of distinct tokens stays
 # this small; it has one row per (character, occurrence), so real names stay far below it.
-MAX_RANKED_TOKENS = 50_000
+MAX_RANKED_TOKENS = 4096
 
 
 def _token_rarity(tokens: DataFrame) -> dict | None:
