@@ -123,3 +123,10 @@ def test_similar_pairs_equals_all_pairs_check(spark, small_block):
                 expected.append((i, j, s))
     assert_same_rows(rows_of_spark(got), expected, "similar_pairs")
     assert levenshtein("café", "cafe") == 1
+
+
+def test_expand_copies_repeats_rows_exactly(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 5000), ("d", 40_000)], "k string, n long")
+    out = linking.expand_copies(df, chunk=16)
+    got = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert got == {"a": 1, "b": 3, "c": 5000, "d": 40_000}

@@ -57,4 +57,4 @@ def names_similar(a: str | Column, b: str | Column, threshold: float = DEFAULT_T
     """
     m = longer_length(a, b)
     d = bounded_distance(a, b, F.greatest(max_distance(m, threshold), F.lit(0)))
-    return (m > 0) & (d >= 0) & ((m - d).cast("double") / m.cast("double") > F.lit(threshold))
+    return (m > 0) & (d >= 0) & (F.try_divide((m - d).cast("double"), m.cast("double")) > F.lit(threshold))

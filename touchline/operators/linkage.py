@@ -182,7 +182,7 @@ def similar_pairs_across(
     cand = cand_small.unionByName(cand_large)
     mm = longer_length("__ln", "__rn")
     d = bounded_distance("__ln", "__rn", F.greatest(max_distance(mm, threshold), F.lit(0)))
-    score = (mm - d).cast("double") / mm.cast("double")
+    score = F.try_divide((mm - d).cast("double"), mm.cast("double"))
     return (
         cand.withColumn("__d", d)
         .where(F.col("__d") >= 0)

@@ -137,21 +137,35 @@ def blend_records(p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float
     return matched.unionByName(ab_alone).unionByName(c_alone)
 
 
-def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK) -> DataFrame:
-    """Repeat each row ``n`` times. Rows with many copies are first split into chunks of at
-    most ``chunk`` copies and spread over tasks, then each chunk is expanded."""
-    few = df.where(F.col(n) <= chunk).withColumn("__c", F.explode(F.sequence(F.lit(1), F.col(n).cast("int"))))
-    many = (
-        df.where(F.col(n) > chunk)
-        .withColumn("__part", F.explode(F.sequence(F.lit(0), ((F.col(n) - 1) / chunk).cast("int"))))
-        .repartition("__part")
-        .withColumn(
-            "__c",
-            F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col(n) - F.col("__part") * chunk).cast("int"))),
+def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int = 4) -> DataFrame:
+    """Repeat each row ``n`` times without building a large array in any row.
+
+    Rows with more than ``chunk`` copies are split into at most ``chunk`` pieces of nearly
+    equal count, spread round-robin over tasks, and split again until every piece holds at
+    most ``chunk`` copies (``levels`` rounds cover up to ``chunk ** (levels + 1)`` copies).
+    Rows with few copies skip all of that.
+    """
+    ready = [df.where(F.col(n) <= chunk)]
+    rest = df.where(F.col(n) > chunk)
+    for _ in range(levels):
+        pieces = F.least(F.lit(chunk).cast("bigint"), F.ceil(F.col(n) / F.lit(chunk)).cast("bigint"))
+        split = (
+            rest.withColumn("__pieces", pieces)
+            .withColumn("__i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__pieces") - 1)))
+            .withColumn(
+                n,
+                F.floor(F.col(n) / F.col("__pieces")).cast("bigint")
+                + F.when(F.col("__i") < F.col(n) % F.col("__pieces"), F.lit(1)).otherwise(F.lit(0)),
+            )
+            .drop("__pieces", "__i")
+            .repartition(max(chunk // 64, 1))
         )
-        .drop("__part")
-    )
-    return few.unionByName(many).drop("__c", n)
+        ready.append(split.where(F.col(n) <= chunk))
+        rest = split.where(F.col(n) > chunk)
+    out = ready[0]
+    for r in ready[1:]:
+        out = out.unionByName(r)
+    return out.withColumn("__c", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(n)))).drop("__c", n)
 
 
 def global_player_id(r1: str = "r1", r2: str = "r2", r3: str = "r3") -> F.Column:

@@ -182,7 +182,7 @@ def venue_advantage(res: DataFrame, info_latest: DataFrame) -> DataFrame:
             F.sum((F.col("result") == "D").cast("int")).cast("bigint").alias("draws"),
             F.avg((F.col("home_goals") - F.col("away_goals")).cast("double")).alias("avg_goal_diff"),
         )
-        .withColumn("home_win_rate", F.col("home_wins") / F.col("matches"))
+        .withColumn("home_win_rate", F.try_divide(F.col("home_wins"), F.col("matches")))
         .select("venue", "matches", "home_wins", "draws", "home_win_rate", "avg_goal_diff")
     )
 
@@ -194,7 +194,7 @@ def scorelines(res: DataFrame) -> DataFrame:
     """
     counts = res.groupBy("home_goals", "away_goals").agg(F.count("*").alias("matches"))
     total = F.sum("matches").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("matches") / total)
+    return counts.withColumn("share", F.try_divide(F.col("matches"), total))
 
 
 def goal_rollup(res: DataFrame) -> DataFrame:
@@ -222,7 +222,7 @@ def shot_conversion(info_latest: DataFrame, stats_latest: DataFrame) -> DataFram
         F.sum("shots").cast("bigint").alias("shots"), F.sum("goals").cast("bigint").alias("goals")
     )
     return agg.withColumn(
-        "conversion", F.when(F.col("shots") != 0, F.col("goals") / F.col("shots"))
+        "conversion", F.when(F.col("shots") != 0, F.try_divide(F.col("goals"), F.col("shots")))
     )
 
 

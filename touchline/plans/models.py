@@ -121,7 +121,7 @@ def massey(res: DataFrame) -> DataFrame:
         (F.col("uh") - F.col("ua") - F.col("gd")).alias("a"), (1.0 - (F.col("vh") - F.col("va"))).alias("c")
     )
     # The home advantage is one number: collect it and apply it as a literal.
-    h = terms.agg((-F.sum(F.col("a") * F.col("c")) / F.sum(F.col("c") * F.col("c"))).alias("h")).first()["h"]
+    h = terms.agg(F.try_divide(-F.sum(F.col("a") * F.col("c")), F.sum(F.col("c") * F.col("c"))).alias("h")).first()["h"]
     h = float(h) if h is not None else 0.0
     return uv.select("team", (F.col("u") - F.lit(h) * F.col("v")).alias("rating"), F.lit(h).alias("home_advantage"))
 
