@@ -27,8 +27,6 @@ from touchline.sources.raw import read_raw
 from touchline.schemas import RATING_CSV
 
 FIELDS = tuple(f.name for f in RATING_CSV.fields)
-# Landed file layout: the body line number, then the payload's own columns.
-LANDED_TEXT_SCHEMA = "line_no STRING, " + ", ".join(f"`{f}` STRING" for f in FIELDS)
 _QUOTED = r'"(?:[^"]|"")*"'
 _INT = r"^[+-]?[0-9]+$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -130,7 +128,7 @@ def land_payloads(lines: DataFrame, landing: str, overwrite: bool = False) -> No
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Landed lines back from the folder: ``fetch_id`` (from the folder name), ``line_no`` and typed fields."""
     raw = (
-        csv_reader(spark, _landed_schema(spark))
+        csv_reader(spark, _landed_schema())
         .option("recursiveFileLookup", False)
         .option("pathGlobFilter", "*")
         .csv(landing)
@@ -139,7 +137,8 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return parsed.select(F.col("fetch_id").cast("bigint").alias("fetch_id"), "line_no", *FIELDS)
 
 
-def _landed_schema(spark: SparkSession):
+def _landed_schema():
+    """Landed file layout: the body line number, then the payload's own columns, as text."""
     from pyspark.sql.types import StringType, StructField, StructType
 
     return StructType([StructField(n, StringType(), True) for n in ("line_no",) + FIELDS])

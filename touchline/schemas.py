@@ -107,10 +107,6 @@ PLAYER_ID_TABLE = _schema(
     ("provider_id3", LongType()),
 )
 
-# Raw provider lists arrive as text: every column is a string.
-RAW_PLAYER_EXTRA = StructType([StructField(f.name, StringType(), True) for f in PLAYER_EXTRA.fields])
-RAW_PLAYER = StructType([StructField(f.name, StringType(), True) for f in PLAYER.fields])
-
 # Rating feed responses, one row per request.
 FEED_RESPONSE = _schema(
     ("fetch_id", LongType()),
@@ -120,11 +116,6 @@ FEED_RESPONSE = _schema(
     ("body", StringType()),
 )
 
-# One parsed data line of a landed rating payload.
-LANDED_LINE = StructType(
-    [StructField("fetch_id", LongType(), True), StructField("line_no", IntegerType(), True)] + RATING_CSV.fields
-)
-
 # Bronze and silver tables by catalog name (database.table), with their declared schemas.
 BRONZE_TABLES = {
     "raw_club_elo": CLUB_ELO,
