@@ -162,3 +162,20 @@ def test_layers_and_writes_by_name(spark):
     save_as_table(spark.table(target), f"s_{suffix}.copy_of_stats")
     assert spark.table(f"s_{suffix}.copy_of_stats").count() == 1
     assert os.path.isabs(root.replace("file:", ""))
+
+
+def test_permissive_csv_keeps_malformed_rows(spark):
+    folder = job_folder(spark, "csv-permissive")
+    os.makedirs(folder.replace("file:", ""), exist_ok=True)
+    # made-up landed file with a text rank, a short row and a long row
+    with open(os.path.join(folder.replace("file:", ""), "ratings.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Rank,Club,Country,Level,Elo,From,To\n")
+        fh.write("x,Alpha,ALD,1,1500.0,2020-01-01,2020-02-01\n")
+        fh.write("None,Beta,ALD\n")
+        fh.write("2,Gamma,ALD,1,1400.0,2020-01-01,2020-02-01,extra\n")
+    rows = read_landed_csv(spark, folder, corrupt_column="_corrupt").cache()
+    got = {r["Club"]: r for r in rows.collect()}
+    assert got["Alpha"]["Rank"] is None and got["Alpha"]["Elo"] == 1500.0
+    assert got["Beta"]["Level"] is None and got["Beta"]["To"] is None
+    assert got["Gamma"]["Rank"] == 2
+    assert got["Alpha"]["_corrupt"] is not None

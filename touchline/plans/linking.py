@@ -168,9 +168,16 @@ def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels:
     return out.withColumn("__c", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(n)))).drop("__c", n)
 
 
-def global_player_id(r1: str = "r1", r2: str = "r2", r3: str = "r3") -> F.Column:
+def global_player_id(r1: str = "r1", r2: str = "r2", r3: str = "r3", hash_name: str = "murmur3") -> F.Column:
+    """Hash of the first non-NULL name and birth date in provider order.
+
+    ``murmur3`` (the default) is Spark's 32-bit ``hash`` widened to bigint; unrelated people
+    can collide. ``xxhash64`` gives a 64-bit id with far fewer collisions but other values.
+    """
     name = F.coalesce(*[F.col(r)["player_name"] for r in (r1, r2, r3)])
     dob = F.coalesce(*[F.col(r)["date_of_birth"] for r in (r1, r2, r3)])
+    if hash_name == "xxhash64":
+        return F.xxhash64(name, dob)
     return F.hash(name, dob).cast("bigint")
 
 

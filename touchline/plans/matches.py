@@ -190,11 +190,11 @@ def venue_advantage(res: DataFrame, info_latest: DataFrame) -> DataFrame:
 def scorelines(res: DataFrame) -> DataFrame:
     """Frequency of each final score and its share of all results.
 
-    The total comes from a window over the small aggregated result, not from an extra action.
+    The total is a scalar subquery over the same results, evaluated once.
     """
     counts = res.groupBy("home_goals", "away_goals").agg(F.count("*").alias("matches"))
-    total = F.sum("matches").over(Window.partitionBy())
-    return counts.withColumn("share", F.try_divide(F.col("matches"), total))
+    total = res.select(F.count("*")).scalar()
+    return counts.withColumn("share", F.try_divide(F.col("matches").cast("double"), total))
 
 
 def goal_rollup(res: DataFrame) -> DataFrame:
