@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with a DuckDB reference query."""
+"""Row-multiset comparison of a Spark result with an expected-result DuckDB query."""
 
 from __future__ import annotations
 

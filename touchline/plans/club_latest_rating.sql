@@ -1,4 +1,4 @@
--- club_latest_rating: reference result in DuckDB SQL over the raw tables.
+-- club_latest_rating: expected result in DuckDB SQL over the raw tables.
 WITH r AS (
     SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- country_level_pivot: reference result in DuckDB SQL over the raw tables.
+-- country_level_pivot: expected result in DuckDB SQL over the raw tables.
 WITH r AS (
     SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- dob_block_skew: reference result in DuckDB SQL over the raw tables.
+-- dob_block_skew: expected result in DuckDB SQL over the raw tables.
 WITH norm AS (
     SELECT 1 AS provider,
            CASE WHEN regexp_full_match(trim(provider_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(provider_id) AS BIGINT) END AS provider_id,

@@ -1,4 +1,4 @@
--- elo_calibration_bins: reference result in DuckDB SQL over the raw tables.
+-- elo_calibration_bins: expected result in DuckDB SQL over the raw tables.
 WITH r AS (
     SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time
     FROM (

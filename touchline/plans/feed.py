@@ -12,7 +12,7 @@ within a response. Fields are parsed strictly: text that does not parse to its t
 ignored. Quoted fields may contain commas.
 
 Responses are the unit of work, so a busy club with many large payloads spreads over many
-tasks; nothing is fetched or gathered on the driver.
+tasks; nothing is fetched or gathered on the Spark driver.
 """
 
 from __future__ import annotations

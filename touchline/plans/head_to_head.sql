@@ -1,4 +1,4 @@
--- head_to_head: reference result in DuckDB SQL over the raw tables.
+-- head_to_head: expected result in DuckDB SQL over the raw tables.
 WITH info AS (
     SELECT match_id, home_team, away_team, venue, date, file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- late_match_landings: reference result in DuckDB SQL over the raw tables.
+-- late_match_landings: expected result in DuckDB SQL over the raw tables.
 WITH x AS (SELECT 1)
 SELECT match_id, date, file_modification_time,
        CAST(CAST(timezone('UTC', file_modification_time) AS DATE) - date AS INTEGER) AS delay_days

@@ -1,4 +1,4 @@
--- league_table: reference result in DuckDB SQL over the raw tables.
+-- league_table: expected result in DuckDB SQL over the raw tables.
 WITH info AS (
     SELECT match_id, home_team, away_team, venue, date, file_modification_time
     FROM (

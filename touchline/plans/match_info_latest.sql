@@ -1,4 +1,4 @@
--- match_info_latest: reference result in DuckDB SQL over the raw tables.
+-- match_info_latest: expected result in DuckDB SQL over the raw tables.
 WITH info AS (
     SELECT match_id, home_team, away_team, venue, date, file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- match_stats_latest: reference result in DuckDB SQL over the raw tables.
+-- match_stats_latest: expected result in DuckDB SQL over the raw tables.
 WITH stats AS (
     SELECT match_id, team_id, goals, shots, possession, file_modification_time
     FROM (

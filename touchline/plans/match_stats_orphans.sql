@@ -1,4 +1,4 @@
--- match_stats_orphans: reference result in DuckDB SQL over the raw tables.
+-- match_stats_orphans: expected result in DuckDB SQL over the raw tables.
 WITH info AS (
     SELECT match_id, home_team, away_team, venue, date, file_modification_time
     FROM (

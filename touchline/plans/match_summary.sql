@@ -1,4 +1,4 @@
--- match_summary: reference result in DuckDB SQL over the raw tables.
+-- match_summary: expected result in DuckDB SQL over the raw tables.
 WITH r AS (
     SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time
     FROM (

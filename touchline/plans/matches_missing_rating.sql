@@ -1,4 +1,4 @@
--- matches_missing_rating: reference result in DuckDB SQL over the raw tables.
+-- matches_missing_rating: expected result in DuckDB SQL over the raw tables.
 WITH r AS (
     SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- matches_missing_stats: reference result in DuckDB SQL over the raw tables.
+-- matches_missing_stats: expected result in DuckDB SQL over the raw tables.
 WITH info AS (
     SELECT match_id, home_team, away_team, venue, date, file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- player_quality_report: reference result in DuckDB SQL over the raw tables.
+-- player_quality_report: expected result in DuckDB SQL over the raw tables.
 SELECT 1 AS provider, 'provider_id' AS field, count(*) AS rows,
        CAST(coalesce(sum(CASE WHEN provider_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS null_count,
        CAST(coalesce(sum(CASE WHEN provider_id IS NOT NULL AND NOT coalesce(regexp_full_match(trim(provider_id), '[+-]?[0-9]+') AND TRY_CAST(trim(provider_id) AS BIGINT) IS NOT NULL, false) THEN 1 ELSE 0 END), 0) AS BIGINT) AS invalid_count

@@ -1,4 +1,4 @@
--- rating_interval_audit: reference result in DuckDB SQL over the raw tables.
+-- rating_interval_audit: expected result in DuckDB SQL over the raw tables.
 WITH r AS (
     SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- rating_month_end: reference result in DuckDB SQL over the raw tables.
+-- rating_month_end: expected result in DuckDB SQL over the raw tables.
 WITH r AS (
     SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time
     FROM (

@@ -1,4 +1,4 @@
--- rating_revisions: reference result in DuckDB SQL over the raw tables.
+-- rating_revisions: expected result in DuckDB SQL over the raw tables.
 WITH v AS (
     SELECT Club, "From", Elo, row_number() OVER (
         PARTITION BY Club, "From"

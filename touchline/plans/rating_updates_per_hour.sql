@@ -1,4 +1,4 @@
--- rating_updates_per_hour: reference result in DuckDB SQL over the raw tables.
+-- rating_updates_per_hour: expected result in DuckDB SQL over the raw tables.
 SELECT time_bucket(INTERVAL 1 HOUR, file_modification_time) AS window_start,
        count(*) AS rows, count(DISTINCT file_name) AS files, count(DISTINCT Club) AS clubs
 FROM club_ratings

@@ -1,4 +1,4 @@
--- rating_version_rank: reference result in DuckDB SQL over the raw tables.
+-- rating_version_rank: expected result in DuckDB SQL over the raw tables.
 SELECT "Rank", Club, Country, Level, Elo, "From", "To", file_modification_time, file_name,
        CAST(row_number() OVER (
            PARTITION BY Club, "From"

@@ -1,4 +1,4 @@
--- table_row_counts: reference result in DuckDB SQL over the raw tables.
+-- table_row_counts: expected result in DuckDB SQL over the raw tables.
 SELECT 'club_ratings' AS table_name, count(*) AS row_count FROM club_ratings
 UNION ALL SELECT 'rating_feed', count(*) FROM rating_feed
 UNION ALL SELECT 'match_info', count(*) FROM match_info

@@ -1,4 +1,4 @@
--- team_name_audit: reference result in DuckDB SQL over the raw tables.
+-- team_name_audit: expected result in DuckDB SQL over the raw tables.
 WITH names AS (
     SELECT DISTINCT source, team_name FROM (
         SELECT 'match_info' AS source, home_team AS team_name FROM match_info

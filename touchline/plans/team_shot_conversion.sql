@@ -1,4 +1,4 @@
--- team_shot_conversion: reference result in DuckDB SQL over the raw tables.
+-- team_shot_conversion: expected result in DuckDB SQL over the raw tables.
 WITH info AS (
     SELECT match_id, home_team, away_team, venue, date, file_modification_time
     FROM (
