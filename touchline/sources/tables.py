@@ -19,6 +19,12 @@ from pyspark.sql.types import StructType
 
 from touchline.schemas import BRONZE_TABLES, SILVER_TABLES
 
+# Default partition columns per table (none). A rating table created with
+# ``partition_by=("Club",)`` keeps one folder per club, and incremental merges then rewrite
+# only the clubs a run touched; it pays off once each club's history is large enough that
+# one file per club is not a small file.
+PARTITIONING: dict[str, tuple[str, ...]] = {}
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -40,15 +46,29 @@ class Layers:
     def table_location(self, db: str, table: str) -> str:
         return f"{self.root}/{db}.db/{table}"
 
-    def create_table(self, db: str, table: str, schema: StructType, replace: bool = False) -> str:
-        """Create ``db.table`` if absent (or afresh with ``replace``); returns the qualified name."""
+    def create_table(
+        self, db: str, table: str, schema: StructType, replace: bool = False, partition_by: tuple[str, ...] = ()
+    ) -> str:
+        """Create ``db.table`` if absent (or afresh with ``replace``); returns the qualified name.
+
+        ``partition_by`` defaults to the table's entry in ``PARTITIONING``.
+        """
         name = f"{db}.{table}"
+        partition_by = tuple(partition_by) or PARTITIONING.get(table, ())
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
         if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(
-                name, path=self.table_location(db, table), source="parquet", schema=schema
-            )
+            if partition_by:
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                parts = ", ".join(f"`{c}`" for c in partition_by)
+                self.spark.sql(
+                    f"CREATE TABLE {_quote(name)} ({cols}) USING parquet PARTITIONED BY ({parts}) "
+                    f"LOCATION '{self.table_location(db, table)}'"
+                )
+            else:
+                self.spark.catalog.createTable(
+                    name, path=self.table_location(db, table), source="parquet", schema=schema
+                )
         return name
 
     def create_all(self, replace: bool = False) -> None:
@@ -69,11 +89,17 @@ class Layers:
         return f"{self.root}/_stage/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _by_partition(df: DataFrame, table: str) -> DataFrame:
+    """Cluster rows by the table's partition columns, so each partition gets one file per write."""
+    parts = partition_columns(df.sparkSession, table)
+    return df.repartition(*parts) if parts else df
+
+
 def insert_overwrite(df: DataFrame, table: str) -> None:
     """Replace all rows of an existing table, binding columns by name."""
     spark = df.sparkSession
     columns = spark.table(table).columns
-    df.select(*columns).write.insertInto(table, overwrite=True)
+    _by_partition(df.select(*columns), table).write.insertInto(table, overwrite=True)
 
 
 def overwrite_via_stage(df: DataFrame, table: str, stage: str) -> None:
@@ -81,7 +107,34 @@ def overwrite_via_stage(df: DataFrame, table: str, stage: str) -> None:
     spark = df.sparkSession
     columns = spark.table(table).columns
     df.select(*columns).write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.insertInto(table, overwrite=True)
+    _by_partition(spark.read.parquet(stage), table).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def merge_partitions_via_stage(df: DataFrame, table: str, stage: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for.
+
+    ``df`` must hold the complete new content of each partition it touches; partitions it
+    does not touch keep their files. The rows go through a staging folder, so ``df`` may read
+    the table it replaces.
+    """
+    spark = df.sparkSession
+    columns = spark.table(table).columns
+    df.select(*columns).write.mode("overwrite").parquet(stage)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        _by_partition(spark.read.parquet(stage), table).write.insertInto(table, overwrite=True)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     spark.catalog.refreshTable(table)
 
 
