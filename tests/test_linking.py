@@ -125,8 +125,9 @@ def test_similar_pairs_equals_all_pairs_check(spark, small_block):
     assert levenshtein("café", "cafe") == 1
 
 
-def test_expand_copies_repeats_rows_exactly(spark):
+@pytest.mark.parametrize("levels", [0, 1, 4])
+def test_expand_copies_repeats_rows_exactly(spark, levels):
     df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 5000), ("d", 40_000)], "k string, n long")
-    out = linking.expand_copies(df, chunk=16)
+    out = linking.expand_copies(df, chunk=16, levels=levels)
     got = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert got == {"a": 1, "b": 3, "c": 5000, "d": 40_000}

@@ -34,8 +34,9 @@ from touchline.sources.tables import Layers, insert_overwrite
 EXTRA_FIELDS = tuple(f.name for f in PLAYER_EXTRA.fields)
 BASE_FIELDS = tuple(f.name for f in PLAYER.fields)
 
-# Multiplicities above this are expanded in two steps so that no single task emits them all.
+# Multiplicities above this are expanded in steps so that no single task emits them all.
 COPY_CHUNK = 4096
+COPY_LEVELS = 2
 
 
 def distinct_records(df: DataFrame, k: int) -> DataFrame:
@@ -137,17 +138,17 @@ def blend_records(p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float
     return matched.unionByName(ab_alone).unionByName(c_alone)
 
 
-def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int = 4) -> DataFrame:
+def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int | None = None) -> DataFrame:
     """Repeat each row ``n`` times without building a large array in any row.
 
     Rows with more than ``chunk`` copies are split into at most ``chunk`` pieces of nearly
     equal count, spread round-robin over tasks, and split again until every piece holds at
-    most ``chunk`` copies (``levels`` rounds cover up to ``chunk ** (levels + 1)`` copies).
-    Rows with few copies skip all of that.
+    most ``chunk`` copies (``levels`` rounds cover up to ``chunk ** (levels + 1)`` copies,
+    7e10 with the defaults). Rows with few copies skip all of that.
     """
     ready = [df.where(F.col(n) <= chunk)]
     rest = df.where(F.col(n) > chunk)
-    for _ in range(levels):
+    for level in range(COPY_LEVELS if levels is None else levels):
         pieces = F.least(F.lit(chunk).cast("bigint"), F.ceil(F.col(n) / F.lit(chunk)).cast("bigint"))
         split = (
             rest.withColumn("__pieces", pieces)
@@ -158,10 +159,14 @@ def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels:
                 + F.when(F.col("__i") < F.col(n) % F.col("__pieces"), F.lit(1)).otherwise(F.lit(0)),
             )
             .drop("__pieces", "__i")
-            .repartition(max(chunk // 64, 1))
         )
+        if level == 0:
+            # spread the pieces once; later splits stay in the task that holds the piece
+            split = split.repartition(max(chunk // 64, 1))
         ready.append(split.where(F.col(n) <= chunk))
         rest = split.where(F.col(n) > chunk)
+    # pieces still above ``chunk`` after every level are expanded as they are: never dropped
+    ready.append(rest)
     out = ready[0]
     for r in ready[1:]:
         out = out.unionByName(r)
