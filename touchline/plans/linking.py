@@ -135,7 +135,8 @@ def blend_records(p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float
     c_alone = d3.join(linked3, "id3", "left_anti").select(
         *_null_side(1, t), *_null_side(2, t), "id3", "r3", F.col("n3").alias("n")
     )
-    return matched.unionByName(ab_alone).unionByName(c_alone)
+    # Saved once: every report expands or aggregates these rows, in several branches.
+    return materialize(matched.unionByName(ab_alone).unionByName(c_alone))
 
 
 def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int | None = None) -> DataFrame:
@@ -365,7 +366,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
     while True:
         via = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        step = materialize(labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label")))
+        step = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
         target = step.select(F.col("node").alias("__tn"), F.col("label").alias("__tl"))
         hop = step.join(target, step["label"] == target["__tn"], "left").select(
             "node", F.coalesce(F.col("__tl"), F.col("label")).alias("label")
