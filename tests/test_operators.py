@@ -16,9 +16,8 @@ from touchline.operators.contract import SchemaMismatch, conform
 from touchline.operators.dedup import latest_per_key, version_rank
 from touchline.operators.temporal import asof_join, interval_join
 from touchline.session import job_folder
-from touchline.sources.feed_fetch import save_as_table
 from touchline.sources.landing import read_landed_csv, write_landing
-from touchline.sources.tables import Layers, insert_overwrite
+from touchline.sources.tables import Layers, insert_overwrite, save_as_table
 
 
 def _one_col(spark, values):

@@ -67,8 +67,3 @@ def fetch_feed(
         .repartition(partitions)
         .mapInPandas(fetch, FEED_RESPONSE)
     )
-
-
-def save_as_table(df: DataFrame, name: str) -> None:
-    """Create or replace a catalog table from a DataFrame (Parquet)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
