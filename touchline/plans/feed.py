@@ -5,9 +5,9 @@ error record (fetch id, club key, status). A body is CSV text: line 1 is the hea
 lines and the empty piece after a final line feed are skipped. Each remaining line keeps its
 1-based position in the body as ``line_no``.
 
-Landing writes one file per response under ``fetch_id=<id>/`` in the landing folder, the
-header first, each line prefixed with its ``line_no`` so later readers can order versions
-within a response. Fields are parsed strictly: text that does not parse to its type is NULL
+Landing writes one CSV file per response under ``fetch_id=<id>/`` in the landing folder:
+a header, then each data line's ``line_no`` and its seven fields as text, so later readers
+can order versions within a response. Fields are parsed strictly: text that does not parse to its type is NULL
 (``None`` in ``Rank`` included), missing fields are NULL, and fields past the seventh are
 ignored. Quoted fields may contain commas.
 
@@ -106,22 +106,22 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def land_payloads(lines: DataFrame, landing: str, overwrite: bool = False) -> None:
-    """Write one file per response: ``fetch_id=<id>/part-*``, header first, lines in body order."""
-    text = lines.select(
-        "fetch_id",
-        "line_no",
-        F.when(F.col("line_no") == 1, F.concat(F.lit("line_no,"), F.col("line")))
-        .otherwise(F.concat(F.col("line_no").cast("string"), F.lit(","), F.col("line")))
-        .alias("value"),
+    """Write one CSV file per response under ``fetch_id=<id>/``: a header, then one row per data
+    line with its ``line_no`` and the seven fields as text, exactly as in the body."""
+    data = lines.where(F.col("line_no") > 1)
+    fields = data.select("fetch_id", "line_no", split_line(F.col("line")).alias("f")).select(
+        "fetch_id", "line_no", *[F.col(f"f.{c}").alias(c) for c in FIELDS]
     )
     (
-        text.repartition("fetch_id")
+        fields.repartition("fetch_id")
         .sortWithinPartitions("fetch_id", "line_no")
-        .select("fetch_id", "value")
         .write.mode("overwrite" if overwrite else "append")
         .partitionBy("fetch_id")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("encoding", "UTF-8")
-        .text(landing)
+        .csv(landing)
     )
 
 
