@@ -166,6 +166,27 @@ def land_feed(
     return parsed_lines(lines), spark.read.parquet(errors)
 
 
+def fetch_health(responses: DataFrame) -> DataFrame:
+    """Per requested key: requests, successes (status 200 with a body), failures by kind, the
+    time of the last success and the status of the latest request."""
+    ok = F.coalesce(successful(responses), F.lit(False))
+    last = F.max_by(F.col("status"), F.struct("requested_at", "fetch_id"))
+    return responses.groupBy("club_key").agg(
+        F.count("*").alias("requests"),
+        F.sum(ok.cast("bigint")).alias("successes"),
+        F.sum((F.col("status").between(400, 499)).cast("bigint")).alias("client_errors"),
+        F.sum((F.col("status") >= 500).cast("bigint")).alias("server_errors"),
+        F.sum(((F.col("status") == 200) & ~ok).cast("bigint")).alias("empty_bodies"),
+        F.sum(((F.col("status") != 200) & (F.col("status") < 400)).cast("bigint")).alias("other"),
+        F.max(F.when(ok, F.col("requested_at"))).alias("last_success_at"),
+        last.alias("last_status"),
+    )
+
+
+def run_feed_fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fetch_health(read_raw(spark, source_dir, "rating_feed"))
+
+
 def run_feed_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = job_folder(spark, "feed_landing")
     landed, _ = land_feed(spark, read_raw(spark, source_dir, "rating_feed"), folder)
