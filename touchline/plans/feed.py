@@ -187,11 +187,19 @@ def run_feed_fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return fetch_health(read_raw(spark, source_dir, "rating_feed"))
 
 
+def quarantine(spark: SparkSession, responses: DataFrame, folder: str) -> DataFrame:
+    """Write the malformed payload lines, with their raw text, to ``folder`` and return them."""
+    malformed_lines(payload_lines(responses)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def run_feed_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the feed and return the landed lines as read back from the landing folder."""
     folder = job_folder(spark, "feed_landing")
-    landed, _ = land_feed(spark, read_raw(spark, source_dir, "rating_feed"), folder)
-    return landed
+    land_feed(spark, read_raw(spark, source_dir, "rating_feed"), folder)
+    return read_landing(spark, f"{folder}/landing")
 
 
 def run_rating_csv_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return malformed_lines(payload_lines(read_raw(spark, source_dir, "rating_feed")))
+    folder = job_folder(spark, "rating_csv_quarantine")
+    return quarantine(spark, read_raw(spark, source_dir, "rating_feed"), f"{folder}/quarantine")
