@@ -178,3 +178,22 @@ def test_permissive_csv_keeps_malformed_rows(spark):
     assert got["Beta"]["Level"] is None and got["Beta"]["To"] is None
     assert got["Gamma"]["Rank"] == 2
     assert got["Alpha"]["_corrupt"] is not None
+
+
+def test_latest_per_key_ignores_partitioning(spark):
+    rng = random.Random(11)
+    rows = [
+        (rng.choice(["a", "b", None]), rng.choice([1, 2, None]), rng.choice([1, 2, 3, None]), rng.choice(["x", "y", None]))
+        for _ in range(400)
+    ]
+    df = spark.createDataFrame(rows, "k string, d int, t int, f string")
+    results = []
+    for parts in (1, 3, 17):
+        out = latest_per_key(df.repartition(parts), ["k", "d"], ["t", "f"])
+        results.append(sorted(rows_of_spark(out), key=repr))
+    assert results[0] == results[1] == results[2]
+    # the winner is the greatest (t, f) with NULLs lowest
+    for k, d, t, f in results[0]:
+        group = [(r[2], r[3]) for r in rows if r[0] == k and r[1] == d]
+        key = lambda v: ((v[0] is not None, v[0] or 0), (v[1] is not None, v[1] or ""))
+        assert max(group, key=key) == (t, f)
