@@ -13,8 +13,8 @@ Elo is a sequential fold: a result's update depends on every earlier result of b
 Results of different connected components of the team graph never interact, so each
 component is replayed independently in its own task (``applyInPandas``); within one
 component the replay is ordered, which is what the model means. Massey needs only per-team
-and per-fixture sums: Spark aggregates them, each component's small linear system is solved
-in its own task, and the shared home advantage, a one-dimensional least-squares problem
+and per-fixture sums: Spark aggregates them, each component's sparse system is solved in its
+own task by conjugate gradients over the fixture list, and the shared home advantage, a one-dimensional least-squares problem
 over all results, is finished with one more aggregate.
 """
 
@@ -83,7 +83,7 @@ def massey(res: DataFrame) -> DataFrame:
     comp = team_components(res)
     r = res.select("home_team", "away_team", (F.col("home_goals") - F.col("away_goals")).cast("double").alias("gd"))
     r = r.join(comp.withColumnRenamed("team", "home_team"), "home_team")
-    # Per-fixture counts (off-diagonal Laplacian entries) and per-team sums, per component.
+    # Per-fixture counts and goal-difference sums: the normal equations of each component.
     pairs = r.groupBy("component", "home_team", "away_team").agg(F.count("*").alias("n"), F.sum("gd").alias("gd"))
 
     def solve(pdf):
@@ -93,24 +93,54 @@ def massey(res: DataFrame) -> DataFrame:
         teams = sorted(set(pdf["home_team"]) | set(pdf["away_team"]))
         idx = {t: i for i, t in enumerate(teams)}
         n = len(teams)
-        lap = np.zeros((n + 1, n + 1))
-        b = np.zeros(n + 1)
-        s = np.zeros(n + 1)
-        for h, a, cnt, gd in zip(pdf["home_team"], pdf["away_team"], pdf["n"], pdf["gd"]):
-            i, j = idx[h], idx[a]
-            lap[i, i] += cnt
-            lap[j, j] += cnt
-            lap[i, j] -= cnt
-            lap[j, i] -= cnt
-            b[i] += gd
-            b[j] -= gd
-            s[i] += cnt
-            s[j] -= cnt
-        # Sum-to-zero constraint through a Lagrange row: [L 1; 1' 0].
-        lap[:n, n] = 1.0
-        lap[n, :n] = 1.0
-        u = np.linalg.lstsq(lap, b, rcond=None)[0][:n]
-        v = np.linalg.lstsq(lap, s, rcond=None)[0][:n]
+        hi = pdf["home_team"].map(idx).to_numpy()
+        ai = pdf["away_team"].map(idx).to_numpy()
+        w = pdf["n"].to_numpy(dtype=float)
+        gd = pdf["gd"].to_numpy(dtype=float)
+
+        def laplacian(x):
+            # L x for the fixture graph, from the fixture list: memory grows with fixtures, not teams squared
+            d = w * (x[hi] - x[ai])
+            y = np.zeros(n)
+            np.add.at(y, hi, d)
+            np.add.at(y, ai, -d)
+            return y
+
+        def rhs(values):
+            y = np.zeros(n)
+            np.add.at(y, hi, values)
+            np.add.at(y, ai, -values)
+            return y
+
+        def mean_zero_solution(b):
+            # conjugate gradients on the mean-zero subspace; L is singular only along the ones vector
+            x = np.zeros(n)
+            r = b - b.mean()
+            p = r.copy()
+            rr = r @ r
+            tol = 1e-26 * max(1.0, b @ b)
+            for _ in range(10 * n + 10):
+                if rr <= tol:
+                    return x - x.mean()
+                lp = laplacian(p)
+                alpha = rr / (p @ lp)
+                x += alpha * p
+                r -= alpha * lp
+                rr_new = r @ r
+                p = r + (rr_new / rr) * p
+                rr = rr_new
+            # not converged in floating point: solve the bordered system exactly instead
+            dense = np.zeros((n + 1, n + 1))
+            for i in range(n):
+                e = np.zeros(n)
+                e[i] = 1.0
+                dense[:n, i] = laplacian(e)
+            dense[:n, n] = 1.0
+            dense[n, :n] = 1.0
+            return np.linalg.lstsq(dense, np.append(b, 0.0), rcond=None)[0][:n]
+
+        u = mean_zero_solution(rhs(gd))
+        v = mean_zero_solution(rhs(w))
         return pd.DataFrame({"team": teams, "u": u, "v": v})
 
     uv = pairs.groupBy("component").applyInPandas(solve, "team string, u double, v double")
