@@ -115,26 +115,37 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def merge_partitions_via_stage(df: DataFrame, table: str, stage: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` has rows for.
-
-    ``df`` must hold the complete new content of each partition it touches; partitions it
-    does not touch keep their files. The rows go through a staging folder, so ``df`` may read
-    the table it replaces.
-    """
+def _dynamic_overwrite(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
-    columns = spark.table(table).columns
-    df.select(*columns).write.mode("overwrite").parquet(stage)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        _by_partition(spark.read.parquet(stage), table).write.insertInto(table, overwrite=True)
+        _by_partition(df, table).write.insertInto(table, overwrite=True)
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions ``df`` has rows for (``df`` must not read ``table``)."""
+    _dynamic_overwrite(df.select(*df.sparkSession.table(table).columns), table)
+    df.sparkSession.catalog.refreshTable(table)
+
+
+def merge_partitions_via_stage(df: DataFrame, table: str, stage: str) -> None:
+    """Replace only the partitions of ``table`` that ``df`` has rows for.
+
+    ``df`` must hold the complete new content of each partition it touches; partitions it
+    does not touch keep their files. The rows go through a staging folder, so ``df`` may read
+    the table it replaces.
+    """
+    spark = df.sparkSession
+    columns = spark.table(table).columns
+    df.select(*columns).write.mode("overwrite").parquet(stage)
+    _dynamic_overwrite(spark.read.parquet(stage), table)
     spark.catalog.refreshTable(table)
 
 
