@@ -59,3 +59,26 @@ def test_merge_and_replace(spark, partition_by):
     # a run with no new files: merge changes nothing, replace empties the table
     assert _rows(ingest_ratings(spark, landing, merge)) == _rows(merged)
     assert _rows(ingest_ratings(spark, landing, replace, mode="replace")) == []
+
+
+def test_upsert_is_idempotent_and_keeps_untouched_rows(spark):
+    from touchline.plans.medallion import upsert_match_info
+    from touchline.schemas import MATCH_INFO
+
+    root = job_folder(spark, "upsert-test")
+    layers = Layers(spark, root, "bronze_up", "silver_up")
+    layers.create_databases()
+    layers.create_table(layers.bronze, "raw_match_info", MATCH_INFO, replace=True)
+    def t(h):
+        return dt.datetime(2024, 1, 1, h)
+
+    first = spark.createDataFrame(
+        [(1, "A", "B", "V1", dt.date(2024, 1, 5), t(1)), (2, "C", "D", "V2", dt.date(2024, 1, 6), t(1))], MATCH_INFO
+    )
+    upsert_match_info(first, layers)
+    # a corrected landing of match 1 arrives; match 2 is not in the batch
+    second = spark.createDataFrame([(1, "A", "B", "V9", dt.date(2024, 1, 7), t(5))], MATCH_INFO)
+    once = sorted(tuple(r) for r in upsert_match_info(second, layers).collect())
+    twice = sorted(tuple(r) for r in upsert_match_info(second, layers).collect())
+    assert once == twice
+    assert [(r[0], r[3]) for r in once] == [(1, "V9"), (2, "V2")]
