@@ -51,19 +51,6 @@ def distinct_records(df: DataFrame, k: int) -> DataFrame:
     )
 
 
-def all_pairs(*records: tuple[int, DataFrame], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Linked record pairs between every two providers, found in one pass over all records."""
-    parts = [
-        d.select(F.lit(k).alias("src"), F.col(f"id{k}").alias("id"), F.col(f"name{k}").alias("name"),
-                 F.col(f"dob{k}").alias("dob"))
-        for k, d in records
-    ]
-    allrec = parts[0]
-    for p in parts[1:]:
-        allrec = allrec.unionByName(p)
-    return similar_pairs_across(allrec, source="src", id_col="id", name="name", block="dob", threshold=threshold)
-
-
 def pairs_of(pairs: DataFrame, ka: int, kb: int) -> DataFrame:
     return pairs.where((F.col("left_source") == ka) & (F.col("right_source") == kb)).select(
         F.col("left_id").alias(f"id{ka}"), F.col("right_id").alias(f"id{kb}"), "score"
