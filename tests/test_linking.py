@@ -97,12 +97,33 @@ EDGE_NAMES = [
 ]
 
 
-@pytest.mark.parametrize("small_block", [0, 1_000_000])
-def test_similar_pairs_equals_all_pairs_check(spark, small_block):
+@pytest.mark.parametrize(
+    "small_block,alphabet,longest",
+    [(0, "aabbcdeé ", 9), (1_000_000, "aabbcdeé ", 9), (0, "abcdefghijklmnopqrstuvwxyzåöüß -", 30)],
+)
+def test_similar_pairs_equals_all_pairs_check(spark, small_block, alphabet, longest):
     rng = random.Random(7)
-    alphabet = "aabbcdeé "
-    left = [f"{x}" for x, _ in EDGE_NAMES] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(150)]
-    right = [f"{y}" for _, y in EDGE_NAMES] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(150)]
+
+    def word():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, longest)))
+
+    def variant(w):
+        # a near copy: a few random edits, so that linked pairs exist for long names too
+        chars = list(w)
+        for _ in range(rng.randint(0, max(1, len(chars) // 3))):
+            op = rng.random()
+            pos = rng.randint(0, len(chars))
+            if op < 0.4 and chars:
+                chars[min(pos, len(chars) - 1)] = rng.choice(alphabet)
+            elif op < 0.7:
+                chars.insert(pos, rng.choice(alphabet))
+            elif chars:
+                del chars[min(pos, len(chars) - 1)]
+        return "".join(chars)
+
+    base = [word() for _ in range(150)]
+    left = [f"{x}" for x, _ in EDGE_NAMES] + base
+    right = [f"{y}" for _, y in EDGE_NAMES] + [variant(w) if rng.random() < 0.6 else word() for w in base]
     left.append(None)
     day = dt.date(1990, 1, 1)
     schema = T.StructType(
