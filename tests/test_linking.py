@@ -94,6 +94,8 @@ EDGE_NAMES = [
     ("ab", "ba"),
     ("aaaaaa", "aaaabb"),
     ("aaaabb", "aabbbb"),
+    ("\U0001F600ab", "\U0001F600ac"),  # a character outside the BMP counts once
+    ("\U0001F600\U0001F600x", "\U0001F600yx"),
 ]
 
 

@@ -37,7 +37,8 @@ from touchline.functions.similarity import DEFAULT_THRESHOLD, bounded_distance,
 
 def name_tokens(name: str) -> F.Column:
     """Array of ``struct(ch, occ)``: each character tagged with its occurrence number."""
-    chars = F.split(F.col(name), "")
+    # one element per code point, so characters outside the BMP count once, as in ``length``
+    chars = F.regexp_extract_all(F.col(name), F.lit("(?s)(.)"), 1)
     return F.transform(
         chars,
         lambda c, i: F.struct(
