@@ -61,15 +61,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_slices(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold about BATCH_BYTES of text each; a longer text comes alone."""
+    _, offsets = text_bytes(column)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BATCH_BYTES, "right")) - 1)
+        yield at, to
+        at = to
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about BATCH_BYTES of text; a longer text comes alone."""
+    """Cut batches so that each holds about BATCH_BYTES of text."""
     for batch in batches:
-        _, offsets = text_bytes(batch.column(column))
-        at = 0
-        while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BATCH_BYTES, "right")) - 1)
+        for at, to in small_slices(batch.column(column)):
             yield batch.slice(at, to - at)
-            at = to
 
 
 def spans_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
@@ -103,9 +109,10 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(column: pa.Array, fold_case: bool = False) -> Words:
+def split_words(column: pa.Array, fold_case: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """The words of every text; `breaks` tells which bytes lie between words."""
     data, offsets = text_bytes(column)
-    word = ~SPACE[data]
+    word = ~breaks[data]
     before = np.zeros(len(data), bool)
     before[1:] = word[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
