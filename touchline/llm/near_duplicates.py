@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.joins import broadcast_if_small
+from touchline.llm.joins import broadcast_if_small, saved
 from touchline.llm.words import mix, small_batches, split_words, windows_hash
 from touchline.plans.linking import connected_components
-from touchline.session import materialize
 from touchline.sources.raw import read_raw
 
 SHINGLE_WORDS = 5
@@ -133,19 +132,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     unique; rows that repeat an id get a result row each. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = materialize(
-        docs.mapInArrow(_signatures, "id bigint, n_shingles bigint, print1 bigint, print2 bigint, signature binary")
+    found = saved(
+        docs.mapInArrow(_signatures, "id bigint, n_shingles bigint, print1 bigint, print2 bigint, signature binary"), "signatures"
     )
     same_set = ["n_shingles", "print1", "print2"]
-    sets = materialize(
+    sets = saved(
         found.where("n_shingles > 0 AND id IS NOT NULL")
         .groupBy(*same_set)
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature")),
+        "shingle-sets",
     )
     least = percent / 100 - MARGIN
-    near = materialize(forest_pairs(sets.select("id", "signature", F.col("id").alias("label")), NEIGHBOURS, least))
-    involved = materialize(near.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    shingles = materialize(docs.join(broadcast_if_small(involved), "id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>"))
+    near = saved(forest_pairs(sets.select("id", "signature", F.col("id").alias("label")), NEIGHBOURS, least), "near-pairs")
+    involved = saved(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
+    shingles = saved(docs.join(broadcast_if_small(involved), "id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>"), "near-shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -155,14 +155,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return shared.where(F.expr(f"100L * both >= {percent}L * (sum - both)")).select("a", "b")
 
     nodes = involved.withColumnRenamed("id", "node")
-    links = materialize(confirmed(near))
+    links = saved(confirmed(near), "near-links")
     labels = connected_components(nodes, links)
     apart = sets.select("id", "signature").join(labels.withColumnRenamed("node", "id"), "id")
     more = confirmed(forest_pairs(apart, FAR_NEIGHBOURS, least))
     labels = connected_components(nodes, links.unionByName(more))
 
     groups = sets.join(labels.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 OR label <> id")
-    groups = materialize(groups.select(*same_set, F.coalesce("label", "id").alias("component_id")))
+    groups = saved(groups.select(*same_set, F.coalesce("label", "id").alias("component_id")), "near-groups")
     of_group = found.join(broadcast_if_small(groups), same_set, "left")
     component = F.coalesce("component_id", "id")
     return of_group.select(

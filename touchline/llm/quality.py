@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.joins import broadcast_if_small
+from touchline.llm.joins import broadcast_if_small, saved
 from touchline.llm.words import mix, small_slices, spans_hash, split_words, windows_hash
-from touchline.session import materialize
 from touchline.sources.raw import read_raw
 
 LINE_SHARE = 0.1
@@ -96,7 +95,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
         measure(F.col(text_col).cast("string")).alias("m"),
     )
-    measured = materialize(rows.select(F.expr("uuid()").alias("row"), "id", "host", "m.*"))
+    measured = saved(rows.select(F.expr("uuid()").alias("row"), "id", "host", "m.*"), "text-measures")
     contents = measured.select("host", F.array_distinct("lines.line").alias("lines")).where("size(lines) > 0").distinct()
     hosts = contents.groupBy("host").agg(F.count("*").alias("documents"))
     common = (
@@ -108,7 +107,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where(F.col("n") > LINE_SHARE * F.col("documents"))
         .select("host", "line")
     )
-    common = broadcast_if_small(materialize(common))
+    common = broadcast_if_small(saved(common, "common-lines"))
     lost = (
         measured.select("row", "host", F.inline("lines"))
         .join(common, ["host", "line"], "left_semi")
