@@ -5,7 +5,7 @@ start anywhere else is removed. To avoid shuffling every window:
 
 1. Each window is represented by its anchor, the smallest hash among its ANCHOR_WORDS-word runs.
    Equal windows have equal anchors, so an anchor counts at least as often as any of its windows.
-   Neighbouring windows share anchors, which leaves one entry for about a dozen windows.
+   Neighbouring windows share anchors, which leaves one entry for about ten windows.
 2. Every task counts its anchors in a count-min sketch; the sketches are added up and reduced to
    one bit per cell: seen twice or more. A sketch never counts too low, so nothing is lost; where
    it is overfull, the next step only has more to do.
@@ -24,18 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.joins import saved
 from touchline.llm.words import mix, small_batches, split_words, windows_hash
-from touchline.session import materialize
 from touchline.sources.raw import read_raw
 
 WINDOW = 35
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 16
 #: Runs of ANCHOR_WORDS words in a window, and so the most neighbouring windows that share one.
 SPAN = WINDOW - ANCHOR_WORDS + 1
 SKETCH_ROWS = 2
 #: Cells of a sketch row are 2**bits: about eight for every anchor, within these bounds.
 SKETCH_BITS = 20, 29
 SLICE_BITS = 18
+#: Blocks that a task remembers to have sent already.
+SENT = 1 << 20
 
 
 def _sliding_min(x: np.ndarray, size: int) -> np.ndarray:
@@ -126,7 +128,7 @@ def repeated_cells(docs: DataFrame, bits: int) -> np.ndarray:
 
 def _suspects(cells, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = cells.value
+        table, sent = cells.value, np.zeros(0, np.uint64)
         for batch in small_batches(batches):
             text, word, start, count, anchors, weight, windows = _blocks(batch.column("text"))
             maybe = np.ones(len(text), bool)
@@ -138,18 +140,22 @@ def _suspects(cells, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             picked = np.repeat(start - inner[:-1], count) + np.arange(inner[-1])
             hashes = windows[picked]
             place = (picked - np.repeat(start, count)).astype(np.uint64)
-            prints = [
-                np.add.reduceat(mix(hashes ^ mix(place + np.uint64(salt))), inner[:-1]) if len(count) else hashes for salt in (1, 1 << 20)
-            ]
+            prints = np.add.reduceat(mix(hashes ^ mix(place)), inner[:-1]) if len(count) else hashes
+            # a block's windows go along only where this task meets it first
+            new = np.zeros(len(count), bool)
+            new[np.unique(prints, return_index=True)[1]] = True
+            new &= ~np.isin(prints, sent)
+            sent = np.concatenate([sent[-SENT:], prints[new]])
+            count = np.where(new, count, 0)
+            hashes = hashes[np.repeat(new, np.diff(inner))]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row").take(pa.array(text)),
                     pa.array(word.astype(np.int32)),
-                    pa.array(prints[0].view(np.int64)),
-                    pa.array(prints[1].view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(inner.astype(np.int32)), pa.array(hashes.view(np.int64))),
+                    pa.array(prints.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, count)).astype(np.int32)), pa.array(hashes.view(np.int64))),
                 ],
-                names=["row", "word", "print1", "print2", "windows"],
+                names=["row", "word", "block", "windows"],
             )
 
     return find
@@ -189,16 +195,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     bits = int(np.clip(np.ceil(np.log2(chars / 10 + 1)), *SKETCH_BITS))
     cells = spark.sparkContext.broadcast(repeated_cells(rows, bits))
 
-    found = rows.select("row", "text").mapInArrow(_suspects(cells, bits), "row bigint, word int, print1 bigint, print2 bigint, windows array<bigint>")
-    prints = ["print1", "print2"]
-    places = materialize(found)
-    blocks = places.groupBy(*prints).agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
-    windows = materialize(blocks).select(*prints, "n", F.posexplode("windows").alias("k", "window"))
-    repeated = windows.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
-    masks = windows.join(repeated, "window", "left_semi").groupBy(*prints).agg(F.expr("bit_or(shiftleft(1L, k))").alias("mask"))
+    found = rows.select("row", "text").mapInArrow(_suspects(cells, bits), "row bigint, word int, block bigint, windows array<bigint>")
+    places = saved(found, "repeated-places")
+    full = F.max_by("windows", F.size("windows")).alias("windows")
+    blocks = saved(places.groupBy("block").agg(F.count("*").alias("n"), full), "repeated-blocks")
+    repeated = blocks.select("n", F.explode("windows").alias("window")).groupBy("window").agg(F.sum("n").alias("times")).where("times > 1")
+    # all windows of a block that occurs twice are repeated; those of the others are looked up
+    single = blocks.where("n = 1").select("block", F.posexplode("windows").alias("k", "window"))
+    masks = single.join(repeated, "window", "left_semi").groupBy("block").agg(F.expr("bit_or(shiftleft(1L, k))").alias("mask"))
+    masks = masks.unionByName(blocks.where("n > 1").select("block", F.expr("shiftleft(1L, size(windows)) - 1").alias("mask")))
     marks = (
-        places.select("row", "word", *prints)
-        .join(masks, prints)
+        places.select("row", "word", "block")
+        .join(masks, "block")
         .select("row", "word", "mask")
         .distinct()
         .groupBy("row")
