@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Bytes of text hashed at once, and the most that one batch of texts holds unless one text is longer.
 PIECE_BYTES = 1 << 21
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
