@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.joins import broadcast_if_small, saved
-from touchline.llm.words import small_batches, split_words
+from touchline.llm.words import Words, small_batches, split_words
 from touchline.sources.raw import read_raw
 
 CAPACITY = 4096
 END_ID = 1
 #: Distinct words whose ids a Python worker remembers, about 50 bytes each.
 WORDS_KEPT = 2_000_000
+WORDS_AT_ONCE = 4096
 
 
 def _tokenizer(content: str):
@@ -61,6 +62,14 @@ class WordIds:
         self.hash = np.zeros(0, np.uint64)
         self.first, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _encode(self, words: Words, which: np.ndarray) -> Iterator[np.ndarray]:
+        """Ids of single words, some thousands at a time, since the tokenizer's results are large."""
+        for at in range(0, len(which), WORDS_AT_ONCE):
+            part = which[at : at + WORDS_AT_ONCE]
+            spans = zip(words.start[part].tolist(), words.end[part].tolist(), strict=True)
+            for found in self.tokenizer.encode_batch_fast([words.data[a:b].tobytes().decode() for a, b in spans], add_special_tokens=False):
+                yield np.array(found.ids, np.uint32)
+
     def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text begins."""
         words = split_words(column)
@@ -69,17 +78,13 @@ class WordIds:
             self.forget()
         new = ~np.isin(distinct, self.hash, assume_unique=True)
         if new.any():
-            data = words.data.tobytes()
-            spans = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist(), strict=True)
-            found = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-            lists = [e.ids for e in found]
+            lists = list(self._encode(words, example[new]))
             count = np.fromiter(map(len, lists), np.int64, len(lists))
             first = len(self.ids) + np.cumsum(count) - count
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in lists for i in x), np.uint32, count.sum())])
-            every = np.concatenate([self.hash, distinct[new]])
-            order = np.argsort(every, kind="stable")
-            self.hash = every[order]
-            self.first, self.count = np.concatenate([self.first, first])[order], np.concatenate([self.count, count])[order]
+            self.ids = np.concatenate([self.ids, *lists])
+            place = np.searchsorted(self.hash, distinct[new])
+            self.hash = np.insert(self.hash, place, distinct[new])
+            self.first, self.count = np.insert(self.first, place, first), np.insert(self.count, place, count)
         entry = np.searchsorted(self.hash, distinct)[which]
         count = self.count[entry]
         ends = np.append(0, np.cumsum(count))
