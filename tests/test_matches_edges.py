@@ -67,14 +67,13 @@ def test_late_landings_use_utc_days(spark):
     assert got == [(1, 30)]
 
 
-def test_hourly_volume_counts_the_latest_emission_of_each_group(spark):
+def test_hourly_volume_sums_the_partial_counts_of_all_batches(spark):
     from touchline.streaming.jobs import hourly_volume
 
     h = _ts(2024, 1, 1, 10)
-    # made-up partial counts as an update-mode aggregation emits them: group (h, f1, Alpha)
-    # first with 2 rows, then again with 5 once more rows arrived
+    # made-up partial counts: rows of file f1 arrive in two batches
     partials = spark.createDataFrame(
-        [(h, "f1", "Alpha", 2, 0), (h, "f1", "Alpha", 5, 1), (h, "f2", None, 3, 1), (h, "f3", "Beta", 1, 2)],
+        [(h, "f1", "Alpha", 2, 0), (h, "f1", "Alpha", 3, 1), (h, "f2", None, 3, 1), (h, "f3", "Beta", 1, 2)],
         "window_start timestamp, file_name string, Club string, rows long, batch_id long",
     )
     got = [(r[0].timestamp(), r[1], r[2], r[3]) for r in hourly_volume(partials).collect()]

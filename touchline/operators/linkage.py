@@ -179,8 +179,8 @@ def similar_pairs_across(
     cand_small = sides(small, [])
     # Global token order for the prefix route: rarest first, by frequency in crowded blocks.
     rarity = _token_rarity(large.select(F.explode(name_tokens("__name")).alias("__tok")))
-    cand_large = sides(_prefixes(large, threshold, rarity), ["__tok"]).dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
-    cand = cand_small.unionByName(cand_large)
+    cand_large = sides(_prefixes(large, threshold, rarity), ["__tok"])
+    cand = cand_small.unionByName(cand_large).dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
     mm = longer_length("__ln", "__rn")
     d = bounded_distance("__ln", "__rn", F.greatest(max_distance(mm, threshold), F.lit(0)))
     score = F.try_divide((mm - d).cast("double"), mm.cast("double"))
@@ -199,6 +199,8 @@ def similar_pairs_across(
 def record_id(*cols: str) -> F.Column:
     """A content id for a record: two independent 64-bit hashes of all its columns.
 
-    Identical records get the same id, so repeated rows are linked once and counted.
+    Identical records get the same id, so repeated rows are linked once and counted. The hash
+    passes over NULLs, so which columns are NULL is hashed along.
     """
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("touchline"), *cols).alias("h2"))
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    return F.struct(F.xxhash64(nulls, *cols).alias("h1"), F.xxhash64(F.lit("touchline"), nulls, *cols).alias("h2"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import strict_date
-from touchline.session import job_folder, materialize
+from touchline.session import job_folder
 from touchline.sources.landing import csv_reader
 from touchline.sources.raw import read_raw
 from touchline.schemas import RATING_CSV
@@ -92,9 +92,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """Data lines with other than seven fields, or a non-empty field that does not parse."""
     data = lines.where(F.col("line_no") > 1)
     raw = data.select("fetch_id", "line_no", "line", split_line(F.col("line")).alias("f"))
-    typed = parse_fields(raw.select("fetch_id", "line_no", "line", "f.*"))
-    raw_f = raw.select("fetch_id", "line_no", *[F.col(f"f.{c}").alias(f"__raw_{c}") for c in FIELDS])
-    j = typed.join(raw_f, ["fetch_id", "line_no"])
+    both = parse_fields(raw.select("fetch_id", "line_no", "line", "f.*", *[F.col(f"f.{c}").alias(f"__raw_{c}") for c in FIELDS]))
 
     def bad(c: str) -> Column:
         present = F.col(f"__raw_{c}").isNotNull() & (F.col(f"__raw_{c}") != "")
@@ -102,16 +100,19 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         return present & F.col(c).isNull() & ~allowed_none
 
     broken = (field_count(F.col("line")) != len(FIELDS)) | bad("Rank") | bad("Level") | bad("Elo") | bad("From") | bad("To")
-    return j.where(broken).select("fetch_id", "line_no", "line")
+    return both.where(broken).select("fetch_id", "line_no", "line")
 
 
 def land_payloads(lines: DataFrame, landing: str, overwrite: bool = False) -> None:
     """Write one CSV file per response under ``fetch_id=<id>/``: a header, then one row per data
-    line with its ``line_no`` and the seven fields as text, exactly as in the body."""
+    line with its ``line_no`` and the seven fields as text, exactly as in the body. A response
+    without data lines lands as a file with one empty row, which reading passes over."""
     data = lines.where(F.col("line_no") > 1)
     fields = data.select("fetch_id", "line_no", split_line(F.col("line")).alias("f")).select(
         "fetch_id", "line_no", *[F.col(f"f.{c}").alias(c) for c in FIELDS]
     )
+    empty = lines.groupBy("fetch_id").agg(F.max("line_no").alias("last")).where("last <= 1").select("fetch_id")
+    fields = fields.unionByName(empty, allowMissingColumns=True)
     (
         fields.repartition("fetch_id")
         .sortWithinPartitions("fetch_id", "line_no")
@@ -121,6 +122,8 @@ def land_payloads(lines: DataFrame, landing: str, overwrite: bool = False) -> No
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(landing)
     )
 
@@ -133,7 +136,7 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
         .option("pathGlobFilter", "*")
         .csv(landing)
     )
-    parsed = parse_fields(raw.withColumn("line_no", F.col("line_no").try_cast("int")))
+    parsed = parse_fields(raw.withColumn("line_no", F.col("line_no").try_cast("int")).where("line_no IS NOT NULL"))
     return parsed.select(F.col("fetch_id").cast("bigint").alias("fetch_id"), "line_no", *FIELDS)
 
 
@@ -161,7 +164,7 @@ def land_feed(
     landing = landing or f"{folder}/landing"
     errors = errors or f"{folder}/errors"
     feed_errors(responses).write.mode("overwrite" if overwrite else "append").parquet(errors)
-    lines = materialize(payload_lines(responses))
+    lines = payload_lines(responses)
     land_payloads(lines, landing, overwrite)
     return parsed_lines(lines), spark.read.parquet(errors)
 

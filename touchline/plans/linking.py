@@ -420,7 +420,7 @@ def entity_crosswalk_job(spark: SparkSession, p1: DataFrame, p2: DataFrame, p3:
 
 
 def run_entity_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
-    layers = Layers(spark, job_folder(spark, "entity_crosswalk"))
+    layers = Layers.of_run(spark, job_folder(spark, "entity_crosswalk"))
     return entity_crosswalk_job(spark, *read_providers(spark, source_dir), layers)
 
 

@@ -157,7 +157,7 @@ def massey(res: DataFrame) -> DataFrame:
 
 
 def pre_match_features(res: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per result: both sides' ratings in force the day before, and form over the previous five results."""
+    """Per result: both sides' ratings in force the day before, and form over the five results before match day."""
     day_before = res.withColumn("__asof", F.date_sub("date", 1))
     clip = date_range(day_before, "__asof")
     out = day_before
@@ -169,13 +169,13 @@ def pre_match_features(res: DataFrame, ratings: DataFrame) -> DataFrame:
             out, hist, fact_key=f"{side}_team", fact_date="__asof", key=f"__{side}_club", start=f"__{side}_from", clip=clip
         ).drop(f"__{side}_club", f"__{side}_from")
     w = Window.partitionBy("team").orderBy("date", "match_id").rowsBetween(-5, -1)
-    form = appearances(res).select(
-        "match_id",
-        "side",
-        F.coalesce(F.avg("points").over(w), F.lit(1.3)).alias("form"),
-        F.coalesce(F.avg("goals_for").over(w), F.lit(1.3)).alias("gf5"),
-        F.coalesce(F.avg("goals_against").over(w), F.lit(1.3)).alias("ga5"),
+    means = {"form": "points", "gf5": "goals_for", "ga5": "goals_against"}
+    before = appearances(res).select(
+        "match_id", "side", "team", "date", *[F.coalesce(F.avg(c).over(w), F.lit(1.3)).alias(name) for name, c in means.items()]
     )
+    # a team's matches of one day all get the form of its first match that day
+    day = Window.partitionBy("team", "date").orderBy("match_id")
+    form = before.select("match_id", "side", *[F.first(name).over(day).alias(name) for name in means])
     for side in ("home", "away"):
         f = form.where(F.col("side") == side).select(
             "match_id", *[F.col(c).alias(f"{side}_{c}") for c in ("form", "gf5", "ga5")]

@@ -12,6 +12,7 @@ kept until the overwrite has succeeded, so a failed run can be retried.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,17 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def _bare(path: str) -> str:
+    """A path without its scheme and doubled slashes, for comparing locations."""
+    return re.sub("/+", "/", re.sub("^[a-z0-9]+:", "", path)).rstrip("/")
+
+
+def remove_stage(spark: SparkSession, stage: str) -> None:
+    """Delete a staging copy that this module has just written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(stage)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Layers:
     """The bronze and silver databases of one deployment, rooted in one folder."""
 
@@ -39,6 +51,12 @@ class Layers:
         self.bronze = bronze
         self.silver = silver
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, root: str) -> Layers:
+        """Databases of their own for one run, named after its folder ``root``."""
+        tag = re.sub(r"\W", "_", root.rstrip("/").rsplit("-", 1)[-1])
+        return cls(spark, root, f"bronze_{tag}", f"silver_{tag}")
+
     def create_databases(self) -> None:
         for db in (self.bronze, self.silver):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}.db'")
@@ -69,6 +87,11 @@ class Layers:
                 self.spark.catalog.createTable(
                     name, path=self.table_location(db, table), source="parquet", schema=schema
                 )
+        else:
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
+            wanted = self.table_location(db, table)
+            if rows and _bare(rows[0]["data_type"]) != _bare(wanted):
+                raise ValueError(f"{name} exists at {rows[0]['data_type']}, not at {wanted}")
         return name
 
     def create_all(self, replace: bool = False) -> None:
@@ -109,6 +132,7 @@ def overwrite_via_stage(df: DataFrame, table: str, stage: str) -> None:
     df.select(*columns).write.mode("overwrite").parquet(stage)
     _by_partition(spark.read.parquet(stage), table).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
+    remove_stage(spark, stage)
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
@@ -147,6 +171,7 @@ def merge_partitions_via_stage(df: DataFrame, table: str, stage: str) -> None:
     df.select(*columns).write.mode("overwrite").parquet(stage)
     _dynamic_overwrite(spark.read.parquet(stage), table)
     spark.catalog.refreshTable(table)
+    remove_stage(spark, stage)
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
