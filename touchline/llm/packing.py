@@ -32,7 +32,7 @@ from touchline.sources.raw import read_raw
 CAPACITY = 4096
 END_ID = 1
 #: Distinct words whose ids a Python worker remembers, about 50 bytes each.
-WORDS_KEPT = 2_000_000
+WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 4096
 
 
@@ -76,13 +76,15 @@ class WordIds:
         distinct, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.hash) > WORDS_KEPT:
             self.forget()
-        new = ~np.isin(distinct, self.hash, assume_unique=True)
+        place = np.searchsorted(self.hash, distinct)
+        new = np.append(self.hash, np.uint64(0))[place] != distinct
+        new |= place == len(self.hash)
         if new.any():
             lists = list(self._encode(words, example[new]))
             count = np.fromiter(map(len, lists), np.int64, len(lists))
             first = len(self.ids) + np.cumsum(count) - count
             self.ids = np.concatenate([self.ids, *lists])
-            place = np.searchsorted(self.hash, distinct[new])
+            place = place[new]
             self.hash = np.insert(self.hash, place, distinct[new])
             self.first, self.count = np.insert(self.first, place, first), np.insert(self.count, place, count)
         entry = np.searchsorted(self.hash, distinct)[which]

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once, and the most that one batch of texts holds unless one text is longer.
-PIECE_BYTES = 1 << 19
-BATCH_BYTES = 1 << 21
+PIECE_BYTES = 1 << 18
+BATCH_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
