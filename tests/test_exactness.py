@@ -1,12 +1,14 @@
 """Results that must not depend on NULLs, block sizes, earlier runs, white space or match order."""
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators.linkage import record_id, similar_pairs_across
+from touchline.functions.similarity import names_similar
+from touchline.operators.linkage import candidate_pairs, record_id, similar_pairs_across
 from touchline.plans import feed, linking, medallion, models, summary
 from touchline.session import job_folder
 from touchline.sources.tables import Layers
@@ -32,6 +34,22 @@ def test_both_pair_routes_return_each_pair_once(spark, small_block):
     assert [(r["left_id"], r["right_id"]) for r in pairs.collect()] == [(1, 7)]
 
 
+def test_crowded_date_is_dealt_over_a_grid_and_filtered_before_comparing(spark):
+    # made-up names of two sources, all with one birth date
+    draw = random.Random(7)
+    name = lambda: "".join(draw.choices("aaeeiioulnrstmdkgbcpvzhjy ", k=draw.randint(5, 16)))
+    rows = [(1 + i % 2, i, name(), "1900-01-01") for i in range(3000)]
+    records = spark.createDataFrame(rows, "source int, id long, name string, dob string")
+    columns = {"source": "source", "id_col": "id", "name": "name", "block": "dob"}
+    left, right = records.where("source = 1").alias("l"), records.where("source = 2").alias("r")
+    every = left.join(right, "dob").where(names_similar("l.name", "r.name")).select("l.id", "r.id")
+    found = similar_pairs_across(records, **columns).select("left_id", "right_id")
+    assert _rows(found.toDF("a", "b")) == _rows(every.toDF("a", "b"))
+    candidates = candidate_pairs(records, **columns, grid_names=500)
+    assert candidates.count() < 1500 * 1500 / 4
+    assert candidates.count() == candidate_pairs(records, **columns, grid_names=3000).count()
+
+
 @pytest.mark.parametrize("job", [medallion.run_medallion_refresh, summary.run_match_summary, linking.run_entity_crosswalk])
 def test_runs_on_two_folders_do_not_mix(spark, job):
     first = job(spark, sf_dir("0.001"))

@@ -9,8 +9,6 @@ Everything here is a built-in Column expression, so it runs inside whole-stage c
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,10 +39,6 @@ def max_distance(m: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
     return (F.ceil(m * F.lit(1.0 - threshold)) - 1).cast("int")
 
 
-def max_distance_py(m: int, threshold: float = DEFAULT_THRESHOLD) -> int:
-    return math.ceil(m * (1.0 - threshold)) - 1
-
-
 def bounded_distance(a: str | Column, b: str | Column, bound: Column) -> Column:
     """Levenshtein distance, or -1 once it exceeds ``bound``; stops early on far-apart names."""
     return F.call_function("levenshtein", _col(a), _col(b), bound)

@@ -4,7 +4,7 @@ A pair links when both block keys are equal and non-NULL and ``score(a, b) > t``
 :mod:`touchline.functions.similarity`). Joining on the block key alone compares every pair
 inside a block, and one crowded block (a placeholder birth date, say) makes that quadratic
 in a single task. ``similar_pairs`` finds exactly the same pairs and compares pair by pair
-only inside small blocks; crowded blocks are never enumerated:
+only inside small blocks:
 
 1. **Count filter.** A name is a multiset of characters; tag the k-th occurrence of a
    character as token ``(char, k)`` so it becomes a set. ``d`` edits change at most ``d``
@@ -17,11 +17,14 @@ only inside small blocks; crowded blocks are never enumerated:
    the first ``|set| - c + 1`` of each. So each name emits only its ``L - floor(L t)`` rarest
    tokens as ``(block, token)`` keys, and the candidate pairs are an equi-join on those keys.
    Rare tokens make small join groups: a crowded block is split into many small keys.
-3. **Verify** each distinct candidate with the exact score (bounded Levenshtein).
+3. **Signature filter.** The characters of a birth date's names are few, so most pairs of a
+   crowded block still share a token. ``d`` edits leave at most ``d`` tokens of either name
+   without a partner, which a 128-bit signature per name checks by counting bits.
+4. **Verify** each distinct candidate with the exact score (bounded Levenshtein).
 
-The result is exact: no linked pair is missed and none is added. Join groups that stay large
-(many names sharing one rare token in one block) are split across tasks by adaptive skew-join
-handling, since the candidate join is an inner join.
+The result is exact: no linked pair is missed and none is added. The candidate join of a crowded
+block is dealt over a grid: each name has a row as a left name and a column as a right name, so
+any two names meet in exactly one cell, and a cell's work is bounded however large the block is.
 
 Inputs must have one row per record id; repeated records are handled by the callers by
 counting copies rather than linking each copy.
@@ -48,6 +51,16 @@ def name_tokens(name: str) -> F.Column:
     )
 
 
+def name_signature(name: str, half: int) -> F.Column:
+    """Half of a name's 128-bit signature, in which each token sets the bit its hash names.
+
+    A bit that only one of two names has stands for at least one token that only it has.
+    """
+    slot = lambda t: F.pmod(F.xxhash64(t["ch"], t["occ"]), F.lit(128)).cast("int")
+    bit = lambda t: F.when(F.floor(slot(t) / 64) == half, F.call_function("shiftleft", F.lit(1).cast("bigint"), slot(t) % 64)).otherwise(0)
+    return F.aggregate(name_tokens(name), F.lit(0).cast("bigint"), lambda bits, t: bits.bitwiseOR(bit(t)))
+
+
 # The token order is taken from the data only while the table of distinct tokens stays
 # this small; it has one row per (character, occurrence), so real names stay far below it.
 MAX_RANKED_TOKENS = 4096
@@ -90,6 +103,9 @@ def _prefixes(names: DataFrame, threshold: float, rarity: dict | None) -> DataFr
 # the prefix filter, so no block ever costs more than this squared in one join group.
 SMALL_BLOCK = 64
 
+# Names of a crowded block that share a row or column of its grid.
+GRID_NAMES = 1024
+
 
 def similar_pairs(
     left: DataFrame,
@@ -121,7 +137,7 @@ def similar_pairs(
     return pairs.select(F.col("left_id").alias(left_id), F.col("right_id").alias(right_id), "score")
 
 
-def similar_pairs_across(
+def candidate_pairs(
     records: DataFrame,
     *,
     source: str,
@@ -130,64 +146,80 @@ def similar_pairs_across(
     block: str,
     threshold: float = DEFAULT_THRESHOLD,
     small_block: int = SMALL_BLOCK,
+    grid_names: int = GRID_NAMES,
 ) -> DataFrame:
-    """Linked pairs between records of different sources, in one pass over all sources.
-
-    ``records`` has one row per ``(source, id)``. Returns ``left_source``, ``left_id``,
-    ``right_source``, ``right_id`` and ``score`` with ``left_source < right_source``.
+    """Every pair that can link, once, and the few others that pass the filters.
 
-    Small blocks (at most ``small_block`` names) are joined on the block key alone: every
-    pair is compared, at most ``small_block`` squared per block. Larger blocks are joined on
-    ``(block, prefix token)`` instead, which never forms a group per block. Both routes are
-    exact, so the split only changes the cost.
+    Columns: ``__ls``, ``__lid``, ``__rs``, ``__rid`` and the names ``__ln`` and ``__rn``. Blocks
+    of at most ``small_block`` names are joined on the block key alone, larger ones on block,
+    prefix token and grid cell. Both routes keep all linked pairs, so the split only changes the cost.
     """
     recs = records.select(
-        F.col(source).alias("__s"), F.col(id_col).alias("__id"), F.col(name).alias("__name0"), F.col(block).alias("__b0")
+        F.col(source).alias("__s"), F.col(id_col).alias("__id"), F.col(name).alias("__name"), F.col(block).alias("__block")
     )
-    names = recs.where(F.col("__name0").isNotNull() & F.col("__b0").isNotNull() & (F.length("__name0") > 0)).select(
-        "__s", "__id", F.col("__b0").alias("__block"), F.col("__name0").alias("__name"), F.length("__name0").alias("__len")
+    names = recs.where("__name IS NOT NULL AND __block IS NOT NULL AND length(__name) > 0").withColumns(
+        {"__len": F.length("__name"), "__sig0": name_signature("__name", 0), "__sig1": name_signature("__name", 1)}
     )
     # Names per block: one row per distinct block key (for birth dates, bounded by the calendar).
     sizes = names.groupBy("__block").agg(F.count("*").alias("__bsize"))
     sized = names.join(sizes, "__block")
-    small = sized.where(F.col("__bsize") <= small_block).drop("__bsize")
-    large = sized.where(F.col("__bsize") > small_block).drop("__bsize")
-
-    def sides(df: DataFrame, key: list[str]):
-        l = df.select(
-            F.col("__s").alias("__ls"), F.col("__id").alias("__lid"), F.col("__block").alias("__lb"),
-            *[F.col(k).alias(f"__l_{k}") for k in key],
-            F.col("__name").alias("__ln"), F.col("__len").alias("__ll"),
-        )
-        r = df.select(
-            F.col("__s").alias("__rs"), F.col("__id").alias("__rid"), F.col("__block").alias("__rb"),
-            *[F.col(k).alias(f"__r_{k}") for k in key],
-            F.col("__name").alias("__rn"), F.col("__len").alias("__rl"),
-        )
-        cond = l["__lb"] == r["__rb"]
-        for k in key:
-            cond = cond & (l[f"__l_{k}"] == r[f"__r_{k}"])
-        m = F.greatest(F.col("__ll"), F.col("__rl"))
+    small = sized.where(F.col("__bsize") <= small_block)
+    large = sized.where(F.col("__bsize") > small_block)
+
+    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        columns = {"s": "__s", "id": "__id", "n": "__name", "len": "__len", "sig0": "__sig0", "sig1": "__sig1"}
+        l = left.select(*keys, *[F.col(c).alias(f"__l{short}") for short, c in columns.items()])
+        r = right.select(*keys, *[F.col(c).alias(f"__r{short}") for short, c in columns.items()])
+        most = max_distance(F.greatest("__llen", "__rlen"), threshold)
+        alone = lambda a, b: sum(F.bit_count(F.col(f"__{a}sig{i}").bitwiseAND(F.bitwise_not(f"__{b}sig{i}"))) for i in (0, 1))
         return (
-            l.join(r, cond)
+            l.join(r, keys)
             .where(F.col("__ls") < F.col("__rs"))
-            # length filter: the distance is at least the difference in length
-            .where(F.abs(F.col("__ll") - F.col("__rl")) <= max_distance(m, threshold))
+            # the distance is at least the difference in length
+            .where(F.abs(F.col("__llen") - F.col("__rlen")) <= most)
+            .where((alone("l", "r") <= most) & (alone("r", "l") <= most))
             .select("__ls", "__lid", "__rs", "__rid", "__ln", "__rn")
         )
 
-    cand_small = sides(small, [])
     # Global token order for the prefix route: rarest first, by frequency in crowded blocks.
     rarity = _token_rarity(large.select(F.explode(name_tokens("__name")).alias("__tok")))
-    cand_large = sides(_prefixes(large, threshold, rarity), ["__tok"])
-    cand = cand_small.unionByName(cand_large).dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
-    mm = longer_length("__ln", "__rn")
-    d = bounded_distance("__ln", "__rn", F.greatest(max_distance(mm, threshold), F.lit(0)))
-    score = F.try_divide((mm - d).cast("double"), mm.cast("double"))
+    tokens = _prefixes(large, threshold, rarity)
+    lines = F.ceil(F.col("__bsize") / grid_names)
+    own, every = F.pmod(F.xxhash64("__id"), lines), F.explode(F.sequence(F.lit(0).cast("bigint"), lines - 1))
+    pairs = joined(small, small, ["__block"]).unionByName(
+        joined(
+            tokens.withColumn("__row", own).withColumn("__column", every),
+            tokens.withColumn("__column", own).withColumn("__row", every),
+            ["__block", "__tok", "__row", "__column"],
+        )
+    )
+    return pairs.dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
+
+
+def similar_pairs_across(
+    records: DataFrame,
+    *,
+    source: str,
+    id_col: str,
+    name: str,
+    block: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    small_block: int = SMALL_BLOCK,
+) -> DataFrame:
+    """Linked pairs between records of different sources, in one pass over all sources.
+
+    ``records`` has one row per ``(source, id)``. Returns ``left_source``, ``left_id``,
+    ``right_source``, ``right_id`` and ``score`` with ``left_source < right_source``.
+    """
+    pairs = candidate_pairs(
+        records, source=source, id_col=id_col, name=name, block=block, threshold=threshold, small_block=small_block
+    )
+    longer = longer_length("__ln", "__rn")
+    distance = bounded_distance("__ln", "__rn", F.greatest(max_distance(longer, threshold), F.lit(0)))
     return (
-        cand.withColumn("__d", d)
+        pairs.withColumn("__d", distance)
         .where(F.col("__d") >= 0)
-        .withColumn("score", score)
+        .withColumn("score", F.try_divide((longer - F.col("__d")).cast("double"), longer.cast("double")))
         .where(F.col("score") > F.lit(threshold))
         .select(
             F.col("__ls").alias("left_source"), F.col("__lid").alias("left_id"),
