@@ -51,6 +51,21 @@ def ratings_snapshot(club_ratings: DataFrame, as_of: dt.datetime | str) -> DataF
     return latest_ratings(club_ratings.where(F.col("file_modification_time") <= cutoff))
 
 
+def file_contributions(club_ratings: DataFrame) -> DataFrame:
+    """Per landed file: its rows, how many of R come from it, and whether none does.
+
+    Loading only the files that are not superseded gives R again, so the others can be cleared away.
+    """
+    files = club_ratings.groupBy("file_name").agg(F.count("*").alias("rows"))
+    live = latest_per_key(rating_versions(club_ratings), RATING_KEY, RATING_VERSION_ORDER).groupBy("file_name").agg(
+        F.count("*").alias("live_rows")
+    )
+    joined = files.alias("f").join(live.alias("l"), F.col("f.file_name").eqNullSafe(F.col("l.file_name")), "left")
+    return joined.select("f.file_name", "rows", F.coalesce("live_rows", F.lit(0)).alias("live_rows")).withColumn(
+        "superseded", F.col("live_rows") == 0
+    )
+
+
 def club_latest(ratings: DataFrame) -> DataFrame:
     """Each club's most recent interval: the R row with the greatest ``From``."""
     return latest_per_key(ratings.where(F.col("From").isNotNull()), ["Club"], ["From"]).select(
@@ -277,3 +292,7 @@ def run_approx_distinct_clubs_by_country(spark: SparkSession, source_dir: str) -
 
 def run_approx_elo_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_percentiles(_r(spark, source_dir))
+
+
+def run_superseded_rating_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return file_contributions(read_raw(spark, source_dir, "club_ratings"))
