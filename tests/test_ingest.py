@@ -27,16 +27,16 @@ def _rows(df):
     return sorted((r["Club"], r["From"], r["Elo"]) for r in df.collect())
 
 
-@pytest.mark.parametrize("partition_by", [(), ("Club",)])
-def test_merge_and_replace(spark, partition_by):
+@pytest.mark.parametrize("slices", [1, 50])
+def test_merge_and_replace(spark, slices):
     root = job_folder(spark, "ingest-test")
     landing = f"{root}/landing"
-    tag = "p" if partition_by else "u"
+    tag = str(slices)
     merge = Layers(spark, root, f"bronze_m{tag}", f"silver_m{tag}")
     replace = Layers(spark, root, f"bronze_r{tag}", f"silver_r{tag}")
     for layers in (merge, replace):
         layers.create_databases()
-        layers.create_table(layers.bronze, "raw_club_elo", CLUB_ELO, replace=True, partition_by=partition_by)
+        layers.create_table(layers.bronze, "raw_club_elo", CLUB_ELO, replace=True, slices=slices)
 
     _land(landing, "a1.csv", ["None,Alpha,ALD,1,1500.0,2020-01-01,2020-06-30", "1,Alpha,ALD,1,1510.0,2020-07-01,2020-12-31"],
           dt.datetime(2024, 1, 1, 10))
@@ -82,3 +82,41 @@ def test_upsert_is_idempotent_and_keeps_untouched_rows(spark):
     twice = sorted(tuple(r) for r in upsert_match_info(second, layers).collect())
     assert once == twice
     assert [(r[0], r[3]) for r in once] == [(1, "V9"), (2, "V2")]
+
+
+def _files(root: str) -> set[str]:
+    top = root.replace("file:", "")
+    return {os.path.join(d, f) for d, _, names in os.walk(top) for f in names if f.endswith(".parquet")}
+
+
+def test_merge_leaves_other_slices_alone(spark):
+    from touchline.plans.medallion import upsert_match_info
+    from touchline.schemas import MATCH_INFO
+
+    root = job_folder(spark, "slices-test")
+    layers = Layers.of_run(spark, root)
+    layers.create_databases()
+    day, landed = dt.date(2024, 1, 5), dt.datetime(2024, 1, 1)
+    rows = [(i, "A", "B", "V", day, landed) for i in [*range(100), None]]
+    upsert_match_info(spark.createDataFrame(rows, MATCH_INFO), layers)
+    before = _files(root)
+    late = spark.createDataFrame([(7, "A", "B", "W", day, dt.datetime(2024, 1, 2))], MATCH_INFO)
+    merged = {r["match_id"]: r["venue"] for r in upsert_match_info(late, layers).collect()}
+    after = _files(root)
+    assert merged == {i: "W" if i == 7 else "V" for i in [*range(100), None]}
+    assert len(before - after) == len(after - before) == 1
+    assert not any("_stage" in f for f in after)
+
+
+def test_slice_that_loses_all_rows_is_emptied(spark):
+    from touchline.schemas import MATCH_INFO
+    from touchline.sources.tables import merge_slices, read_table
+
+    layers = Layers.of_run(spark, job_folder(spark, "emptied-test"))
+    layers.create_databases()
+    table = layers.create_table(layers.bronze, "raw_match_info", MATCH_INFO)
+    row = spark.createDataFrame([(1, "A", "B", "V", None, None)], MATCH_INFO)
+    merge_slices(row, table, lambda stored: stored.unionByName(row), layers.stage_folder("one"))
+    assert read_table(spark, table).count() == 1
+    merge_slices(row, table, lambda stored: stored.where("false"), layers.stage_folder("two"))
+    assert read_table(spark, table).count() == 0

@@ -5,26 +5,36 @@ root folder; tables are external, so each set of layers keeps its files under it
 Writes go through ``insert_overwrite``, which selects the target's columns by name first,
 so a DataFrame with the same columns in another order cannot be written into wrong columns.
 
-Spark will not overwrite a table that the same query reads. ``overwrite_via_stage`` writes
-the new content to a staging folder first, then overwrites the table from it; the stage is
-kept until the overwrite has succeeded, so a failed run can be retried.
+Tables that runs merge into are split into slices by a hash of their key (``SPLIT_KEYS``).
+``merge_slices`` reads and rewrites only the slices that the incoming rows fall into. Spark will
+not overwrite what the same query reads, so new content goes to a staging folder first; the
+stage is kept until the overwrite has succeeded, so a failed run can be retried.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.schemas import BRONZE_TABLES, SILVER_TABLES
 
-# Default partition columns per table (none). A rating table created with
-# ``partition_by=("Club",)`` keeps one folder per club, and incremental merges then rewrite
-# only the clubs a run touched; it pays off once each club's history is large enough that
-# one file per club is not a small file.
-PARTITIONING: dict[str, tuple[str, ...]] = {}
+#: Column by whose hash a table is split into slices, for the tables that runs merge into.
+SPLIT_KEYS = {
+    "raw_club_elo": "Club",
+    "raw_club_elo_stream": "Club",
+    "raw_match_info": "match_id",
+    "raw_match_summary": "match_id",
+    "standing_contributions": "match_id",
+    "fixture_history": "match_id",
+}
+#: Slices of a new table. Large tables want more, so that a run's keys leave many slices untouched.
+SLICES = 8
+SLICE = "key_slice"
 
 
 def _quote(name: str) -> str:
@@ -65,28 +75,33 @@ class Layers:
         return f"{self.root}/{db}.db/{table}"
 
     def create_table(
-        self, db: str, table: str, schema: StructType, replace: bool = False, partition_by: tuple[str, ...] = ()
+        self,
+        db: str,
+        table: str,
+        schema: StructType,
+        replace: bool = False,
+        partition_by: tuple[str, ...] = (),
+        slices: int = SLICES,
     ) -> str:
         """Create ``db.table`` if absent (or afresh with ``replace``); returns the qualified name.
 
-        ``partition_by`` defaults to the table's entry in ``PARTITIONING``.
+        Tables in ``SPLIT_KEYS`` get ``slices`` slices, others the partitions asked for, if any.
         """
         name = f"{db}.{table}"
-        partition_by = tuple(partition_by) or PARTITIONING.get(table, ())
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
         if not self.spark.catalog.tableExists(name):
-            if partition_by:
-                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-                parts = ", ".join(f"`{c}`" for c in partition_by)
-                self.spark.sql(
-                    f"CREATE TABLE {_quote(name)} ({cols}) USING parquet PARTITIONED BY ({parts}) "
-                    f"LOCATION '{self.table_location(db, table)}'"
-                )
-            else:
-                self.spark.catalog.createTable(
-                    name, path=self.table_location(db, table), source="parquet", schema=schema
-                )
+            columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
+            properties = ""
+            if table in SPLIT_KEYS:
+                columns.append(f"`{SLICE}` int")
+                partition_by = (SLICE,)
+                properties = f"TBLPROPERTIES ('split_key' = '{SPLIT_KEYS[table]}', 'slices' = '{slices}')"
+            parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {_quote(name)} ({', '.join(columns)}) USING parquet {parts} "
+                f"LOCATION '{self.table_location(db, table)}' {properties}"
+            )
         else:
             rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
             wanted = self.table_location(db, table)
@@ -112,72 +127,77 @@ class Layers:
         return f"{self.root}/_stage/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _by_partition(df: DataFrame, table: str) -> DataFrame:
-    """Cluster rows by the table's partition columns, so each partition gets one file per write."""
-    parts = partition_columns(df.sparkSession, table)
-    return df.repartition(*parts) if parts else df
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def insert_overwrite(df: DataFrame, table: str) -> None:
-    """Replace all rows of an existing table, binding columns by name."""
-    spark = df.sparkSession
-    columns = spark.table(table).columns
-    _by_partition(df.select(*columns), table).write.insertInto(table, overwrite=True)
+def slice_of(spark: SparkSession, table: str) -> Column:
+    """The slice of ``table`` that a row belongs to."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect()}
+    return F.pmod(F.hash(properties["split_key"]), F.lit(int(properties["slices"])))
 
 
-def overwrite_via_stage(df: DataFrame, table: str, stage: str) -> None:
-    """Replace a table's rows with ``df`` even when ``df`` reads that table."""
+def _laid_out(df: DataFrame, table: str) -> DataFrame:
+    """The table's columns by name, rows of one partition side by side: few files each, and a
+    partition too large for one task is divided among several."""
     spark = df.sparkSession
-    columns = spark.table(table).columns
-    df.select(*columns).write.mode("overwrite").parquet(stage)
-    _by_partition(spark.read.parquet(stage), table).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
-    remove_stage(spark, stage)
+    partitions = partition_columns(spark, table)
+    if SLICE in partitions:
+        df = df.withColumn(SLICE, slice_of(spark, table))
+    df = df.select(*spark.table(table).columns)
+    return df.hint("rebalance", *[F.col(c) for c in partitions]) if partitions else df
 
 
-def partition_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+def insert_overwrite(df: DataFrame, table: str) -> None:
+    """Replace all rows of an existing table, binding columns by name."""
+    _laid_out(df, table).write.insertInto(table, overwrite=True)
+    df.sparkSession.catalog.refreshTable(table)
 
 
-def _dynamic_overwrite(df: DataFrame, table: str) -> None:
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions ``df`` has rows for (``df`` must not read ``table``)."""
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        _by_partition(df, table).write.insertInto(table, overwrite=True)
+        _laid_out(df, table).write.insertInto(table, overwrite=True)
     finally:
         if before is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+    spark.catalog.refreshTable(table)
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions ``df`` has rows for (``df`` must not read ``table``)."""
-    _dynamic_overwrite(df.select(*df.sparkSession.table(table).columns), table)
-    df.sparkSession.catalog.refreshTable(table)
-
-
-def merge_partitions_via_stage(df: DataFrame, table: str, stage: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` has rows for.
+def merge_slices(
+    incoming: DataFrame, table: str, merge: Callable[[DataFrame], DataFrame], stage: str
+) -> None:
+    """Bring a split table up to date, touching only the slices that ``incoming`` has keys of.
 
-    ``df`` must hold the complete new content of each partition it touches; partitions it
-    does not touch keep their files. The rows go through a staging folder, so ``df`` may read
-    the table it replaces.
+    ``merge`` gets the stored rows of those slices and returns all rows they shall hold. The
+    other slices are neither read nor written.
     """
-    spark = df.sparkSession
-    columns = spark.table(table).columns
-    df.select(*columns).write.mode("overwrite").parquet(stage)
-    _dynamic_overwrite(spark.read.parquet(stage), table)
+    spark = incoming.sparkSession
+    spark.catalog.refreshTable(table)
+    place = slice_of(spark, table)
+    touched = {r[0] for r in incoming.select(place).distinct().collect()}
+    if not touched:
+        return
+    stored = spark.table(table).where(F.col(SLICE).isin(*touched)).drop(SLICE)
+    merge(stored).write.parquet(stage)
+    staged = spark.read.schema(stored.schema).parquet(stage)
+    filled = {r[0] for r in staged.select(place).distinct().collect()}
+    overwrite_partitions(staged, table)
+    for emptied in sorted(touched - filled):
+        nothing = spark.createDataFrame([], stored.schema)
+        spark.sql(f"INSERT OVERWRITE {_quote(table)} PARTITION ({SLICE} = {emptied}) SELECT * FROM {{nothing}}", nothing=nothing)
     spark.catalog.refreshTable(table)
     remove_stage(spark, stage)
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of every named table, as one small DataFrame (one aggregate per table)."""
-    from pyspark.sql import functions as F
-
     parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     out = parts[0]
@@ -188,9 +208,9 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a table after dropping any cached file listing, so rows written by other
-    sessions (streaming micro-batches run in their own) are visible."""
+    sessions (streaming micro-batches run in their own) are visible. Slice numbers are left out."""
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return spark.table(table).drop(SLICE)
 
 
 def save_as_table(df: DataFrame, name: str) -> None:
