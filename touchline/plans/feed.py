@@ -17,11 +17,13 @@ tasks; nothing is fetched or gathered on the Spark driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import strict_date
-from touchline.session import job_folder
+from touchline.session import job_folder, materialize
 from touchline.sources.landing import csv_reader
 from touchline.sources.raw import read_raw
 from touchline.schemas import RATING_CSV
@@ -42,7 +44,10 @@ def feed_errors(responses: DataFrame) -> DataFrame:
         "fetch_id",
         "club_key",
         "status",
-        F.when(F.col("status") == 200, F.lit("empty body")).otherwise(F.concat(F.lit("status "), F.col("status"))).alias("error"),
+        F.when(F.col("status") == 200, F.lit("empty body"))
+        .when(F.col("status").isNull(), F.lit("no answer"))
+        .otherwise(F.concat(F.lit("status "), F.col("status")))
+        .alias("error"),
     )
 
 
@@ -169,6 +174,23 @@ def land_feed(
     return parsed_lines(lines), spark.read.parquet(errors)
 
 
+def refetch_failed(last: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Ask the feed again for every club whose last response is missing or not a success.
+
+    ``last`` has one row per club: ``club_key``, ``requests`` made so far, ``status`` and
+    ``fetch_id`` of its last response. ``fetch`` takes the due clubs and returns one row each:
+    ``club_key``, ``fetch_id``, ``status`` (NULL if no answer came) and ``body``. Answers are saved
+    before anything reads them, so no club is asked twice; successes are landed under ``folder``
+    and failures recorded. Returns ``last`` brought up to date, to be passed to the next run.
+    """
+    due = last.where("status IS NULL OR status <> 200")
+    answers = materialize(fetch(due))
+    land_feed(last.sparkSession, answers, folder)
+    answered = due.select("club_key", "requests").join(answers.select("club_key", "status", "fetch_id"), "club_key")
+    settled = last.where("status = 200").select("club_key", "requests", "status", "fetch_id")
+    return materialize(settled.unionByName(answered.withColumn("requests", F.col("requests") + 1)))
+
+
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Per requested key: requests, successes (status 200 with a body), failures by kind, the
     time of the last success and the status of the latest request."""

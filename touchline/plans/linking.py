@@ -19,7 +19,7 @@ How it runs on Spark:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.similarity import DEFAULT_THRESHOLD
@@ -29,7 +29,7 @@ from touchline.plans.players import normalize
 from touchline.schemas import BLENDED_PLAYER, PLAYER, PLAYER_EXTRA, PLAYER_ID_TABLE
 from touchline.session import job_folder, materialize
 from touchline.sources.raw import read_providers
-from touchline.sources.tables import Layers, insert_overwrite
+from touchline.sources.tables import Layers, insert_overwrite, save_as_table
 
 EXTRA_FIELDS = tuple(f.name for f in PLAYER_EXTRA.fields)
 BASE_FIELDS = tuple(f.name for f in PLAYER.fields)
@@ -366,19 +366,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             return labels
 
 
-def clusters(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """One cluster per connected component of the fuzzy-link graph over provider records."""
+def record_links(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """The fuzzy-link graph over provider records: nodes ``(provider, provider_id)`` and links ``a``, ``b``."""
     nodes = (
         normalized.where(F.col("provider_id").isNotNull())
         .select(F.struct("provider", "provider_id").alias("node"))
         .distinct()
     )
-    pairs = record_pairs(normalized, threshold=threshold)
-    edges = pairs.select(
+    links = record_pairs(normalized, threshold=threshold).select(
         F.struct(F.col("left_source").alias("provider"), F.col("left_id.provider_id").alias("provider_id")).alias("a"),
         F.struct(F.col("right_source").alias("provider"), F.col("right_id.provider_id").alias("provider_id")).alias("b"),
     )
-    labels = connected_components(nodes, edges)
+    return nodes, links
+
+
+def clusters(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """One cluster per connected component of the fuzzy-link graph over provider records."""
+    labels = connected_components(*record_links(normalized, threshold))
     return labels.select(
         F.col("node.provider").cast("int").alias("provider"),
         F.col("node.provider_id").alias("provider_id"),
@@ -387,6 +391,52 @@ def clusters(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Dat
     )
 
 
+def player_master(normalized: DataFrame) -> DataFrame:
+    """One record per player (cluster of linked records) with every provider id it stands for.
+
+    Each field is the first value present, by provider, provider id and value; the name is provider
+    2's nickname if there is one, else a player name.
+    """
+    rows = normalized.where("provider_id IS NOT NULL").join(clusters(normalized), ["provider", "provider_id"])
+
+    def first(value: str, present: str = "true") -> Column:
+        ranked = F.when(F.col(value).isNotNull() & F.expr(present), F.struct("provider", "provider_id", F.col(value).alias("value")))
+        return F.min(ranked)["value"]
+
+    ids = [F.sort_array(F.collect_set(F.when(F.col("provider") == k, F.col("provider_id")))).alias(f"provider_ids{k}") for k in (1, 2, 3)]
+    return rows.groupBy("cluster_provider", "cluster_id").agg(
+        *ids,
+        F.coalesce(first("nickname", "provider = 2"), first("player_name")).alias("name"),
+        *[first(c).alias(c) for c in ("date_of_birth", "gender", "country")],
+    )
+
+
+def id_redirects(normalized: DataFrame) -> DataFrame:
+    """Player ids of providers 1 and 2 that provider 3's list retires, and what replaces them.
+
+    Links through provider 3 can only join the players known before, so they are applied to those
+    players' ids instead of to all records again.
+    """
+    nodes, links = record_links(normalized)
+    links = materialize(links.distinct())
+    earlier = (F.col("a.provider") < 3) & (F.col("b.provider") < 3)
+    old = connected_components(nodes.where("node.provider < 3"), links.where(earlier))
+
+    def player(side: str) -> DataFrame:
+        return old.select(F.col("node").alias(side), F.col("label").alias(f"{side}_player"))
+
+    joined = links.where(~earlier).join(player("a"), "a", "left").join(player("b"), "b", "left")
+    by_player = joined.select(F.coalesce("a_player", "a").alias("a"), F.coalesce("b_player", "b").alias("b"))
+    players = old.select(F.col("label").alias("node")).unionByName(nodes.where("node.provider = 3"))
+    new = connected_components(players, by_player)
+    return new.where("node.provider < 3 AND node <> label").select(
+        F.col("node.provider").cast("int").alias("old_provider"),
+        F.col("node.provider_id").alias("old_id"),
+        F.col("label.provider").cast("int").alias("new_provider"),
+        F.col("label.provider_id").alias("new_id"),
+    )
+
+
 def name_linkage(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Links between providers 1 and 2 by id with their score.
 
@@ -456,3 +506,15 @@ def run_crosswalk_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_approx_name_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     return name_linkage(_normalized(spark, source_dir))
+
+
+def run_player_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the player master and save it as a silver table."""
+    layers = Layers.of_run(spark, job_folder(spark, "player_master"))
+    layers.create_databases()
+    save_as_table(player_master(_normalized(spark, source_dir)), layers.silver_table("player_master"))
+    return spark.table(layers.silver_table("player_master"))
+
+
+def run_player_id_redirects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return id_redirects(_normalized(spark, source_dir))

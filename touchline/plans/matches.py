@@ -28,6 +28,31 @@ def match_info_latest(match_info: DataFrame) -> DataFrame:
     return latest_per_key(match_info, ["match_id"], MATCH_INFO_ORDER).select(*MATCH_INFO_COLUMNS)
 
 
+FIXTURE_COLUMNS = ("date", "venue", "home_team", "away_team")
+
+
+def fixture_versions(landings: DataFrame) -> DataFrame:
+    """Every version of a match's teams, venue and date, with the time span in which it held.
+
+    A landing equal to the one before continues its version. Of landings with the same time the
+    greatest by ``FIXTURE_COLUMNS`` counts.
+    """
+    facts = F.max(F.struct(*FIXTURE_COLUMNS)).alias("facts")
+    by_time = landings.groupBy("match_id", "file_modification_time").agg(facts)
+    of_match = Window.partitionBy("match_id").orderBy("file_modification_time")
+    changes = by_time.withColumn("before", F.lag("facts").over(of_match)).where("NOT facts <=> before")
+    return changes.select(
+        "match_id",
+        F.row_number().over(of_match).alias("version"),
+        "facts.home_team",
+        "facts.away_team",
+        "facts.venue",
+        "facts.date",
+        F.col("file_modification_time").alias("valid_from"),
+        F.lead("file_modification_time").over(of_match).alias("valid_to"),
+    )
+
+
 def match_stats_latest(match_stats: DataFrame) -> DataFrame:
     """One row per (match id, team): the newest landing."""
     return latest_per_key(match_stats, ["match_id", "team_id"], MATCH_STATS_ORDER).select(*MATCH_STATS_COLUMNS)

@@ -66,6 +66,25 @@ def file_contributions(club_ratings: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_intervals(club_ratings: DataFrame) -> DataFrame:
+    """Intervals of R that their club's newest file no longer lists.
+
+    A landed file holds a club's whole history, so an interval missing from the newest one was
+    withdrawn by the feed. ``last_seen`` is when the interval last landed.
+    """
+    rows = rating_versions(club_ratings)
+    newest = rows.groupBy("Club").agg(F.max(F.struct("file_modification_time", "file_name")).alias("newest"))
+    version = F.struct(*RATING_VERSION_ORDER)
+    intervals = (
+        rows.join(newest.select("Club", F.col("newest.file_name").alias("newest_file")), "Club")
+        .groupBy("Club", "From", "newest_file")
+        .agg(F.max(version).alias("last"), F.bool_or(F.col("file_name").eqNullSafe(F.col("newest_file"))).alias("listed"))
+    )
+    return intervals.where("NOT listed").select(
+        "Club", "From", "last.To", "last.Elo", F.col("last.file_modification_time").alias("last_seen"), "newest_file"
+    )
+
+
 def club_latest(ratings: DataFrame) -> DataFrame:
     """Each club's most recent interval: the R row with the greatest ``From``."""
     return latest_per_key(ratings.where(F.col("From").isNotNull()), ["Club"], ["From"]).select(

@@ -55,6 +55,18 @@ MATCH_SUMMARY = _schema(
     ("file_modification_time", TimestampType()),
 )
 
+# Every version of a match's facts with the time span in which it held.
+FIXTURE_HISTORY = _schema(
+    ("match_id", LongType()),
+    ("version", IntegerType()),
+    ("home_team", StringType()),
+    ("away_team", StringType()),
+    ("venue", StringType()),
+    ("date", DateType()),
+    ("valid_from", TimestampType()),
+    ("valid_to", TimestampType()),
+)
+
 CALCULATED_SUMMARY = _schema(
     ("venue", StringType()),
     ("date", DateType()),

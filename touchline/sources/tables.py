@@ -31,6 +31,7 @@ SPLIT_KEYS = {
     "raw_match_summary": "match_id",
     "standing_contributions": "match_id",
     "fixture_history": "match_id",
+    "calculated_summary": "date",
 }
 #: Slices of a new table. Large tables want more, so that a run's keys leave many slices untouched.
 SLICES = 8
