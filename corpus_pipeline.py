@@ -21,6 +21,8 @@ from touchline.sources.raw import read_raw
 
 #: Documents whose best language gets less than this have no language that the model knows.
 LANGUAGE_SCORE = 0.5
+#: Documents that share this part of their passages, in percent, teach a model the same text again.
+DUPLICATE_PERCENT = 80
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = saved(near_duplicates(docs).where("NOT kept").select("doc_id"), "duplicate-ids")
+    dropped = saved(near_duplicates(docs, percent=DUPLICATE_PERCENT).where("NOT kept").select("doc_id"), "duplicate-ids")
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -86,6 +86,14 @@ def test_a_large_group_of_near_copies_becomes_one_component(spark):
     assert found.where("component_id = 0").count() == 1500
 
 
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    base = prose(random.Random(9), 54).split()
+    texts = [" ".join(base), " ".join([*base[:27], "changed", *base[28:]]), " ".join([*base[:15], "x", *base[16:35], "y", *base[36:]])]
+    assert len(shingles(texts[0]) & shingles(texts[1])) / len(shingles(texts[0]) | shingles(texts[1])) == 45 / 55
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.deduplicated(spark, docs, "").collect()} == {0, 2}
+
+
 def test_quality_measures_equal_plain_counting(docs):
     for r in quality.judge_quality(docs).collect():
         text = odd_texts()[r["doc_id"]] or ""

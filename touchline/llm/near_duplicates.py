@@ -31,8 +31,8 @@ TREES = 16
 DEPTH = 3
 NEIGHBOURS, FAR_NEIGHBOURS = 8, 32
 LINKS_PER_TASK = 200_000
-#: How far below the asked similarity the estimate from signatures may lie: four standard errors.
-MARGIN = 0.17
+#: How far below the asked similarity the estimate from signatures may lie, in standard errors.
+MARGIN = 4
 
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature")),
         "shingle-sets",
     )
-    least = percent / 100 - MARGIN
+    least = percent / 100 - MARGIN * (percent / 100 * (1 - percent / 100) / VALUES) ** 0.5
     near = saved(forest_pairs(sets.select("id", "signature", F.col("id").alias("label")), NEIGHBOURS, least), "near-pairs")
     involved = saved(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
     shingles = saved(docs.join(broadcast_if_small(involved), "id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>"), "near-shingles")
