@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,35 @@ def test_a_large_group_of_near_copies_becomes_one_component(spark):
     assert found.where("component_id = 0").count() == 1500
 
 
+def test_linked_sets_always_agree_on_a_part():
+    rng = random.Random(10)
+    for percent in (80, 85):
+        for n in [*range(5, 40), 150, 700]:
+            words = prose(rng, n + 4).split()
+            cut = n * (100 - percent) // 100
+            for text in (words[: n + 4 - cut], [*words[: n // 2], "new", *words[n // 2 + 1 :]]):
+                a, b = shingles(" ".join(words)), shingles(" ".join(text))
+                if a == b or 100 * len(a & b) < percent * len(a | b):
+                    continue
+                keys = [set(), set()]
+                for k, t in enumerate((words, text)):
+                    for found in near_duplicates._part_keys(percent)(iter([pa.record_batch({"text": [" ".join(t)]})])):
+                        keys[k] |= set(found["part"].to_pylist())
+                assert keys[0] & keys[1], (percent, n)
+
+
+def test_near_copies_in_a_crowd_of_similar_documents_are_linked(spark):
+    # made-up documents that share most of a text, yet too little for a link; every fifth has a copy with other last words
+    rng = random.Random(11)
+    base = prose(rng, 60)
+    own = [prose(rng, 8).split() for _ in range(1500)]
+    texts = [" ".join([base, *w]) for w in own] + [" ".join([base, *w[:4], prose(rng, 4)]) for w in own[:300]]
+    assert 100 * len(shingles(texts[0]) & shingles(texts[1500])) >= 85 * len(shingles(texts[0]) | shingles(texts[1500]))
+    assert 100 * len(shingles(texts[0]) & shingles(texts[1])) < 85 * len(shingles(texts[0]) | shingles(texts[1]))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i % 1500 for i in range(1800)}
+
+
 def test_pipeline_drops_documents_that_share_four_fifths(spark):
     base = prose(random.Random(9), 54).split()
     texts = [" ".join(base), " ".join([*base[:27], "changed", *base[28:]]), " ".join([*base[:15], "x", *base[16:35], "y", *base[36:]])]

@@ -1,4 +1,4 @@
-"""Near-duplicate documents: an LSH forest over MinHash signatures, confirmed on full shingle sets.
+"""Near-duplicate documents: neighbours by MinHash signature, then an exhaustive search by parts of sets.
 
 Every document becomes the set of its distinct 5-word shingles (A-Z in lower case; fewer words
 count as one shingle; no word, no shingle). Documents whose sets are equal are merged first, so
@@ -7,8 +7,11 @@ values, each beginning at another value. In each order a document's neighbours a
 share its longest prefixes: how deep the prefix goes follows from how crowded that region is.
 Neighbours that share at least DEPTH values and whose signatures look similar are candidates;
 their full sets decide. A second search then looks further, only between documents that are not
-connected yet. Nothing ever lists the pairs of a group: each document meets a fixed number of
-neighbours in each order, while every document takes part.
+connected yet. Large groups of copies are connected by then without a list of their pairs.
+
+The last search finds every link that is still missing, however crowded its surroundings. Shingles
+are dealt by hash into more parts than a linked pair can have different shingles, so that the pair
+must agree on whole parts. All documents that agree on a part and are not connected yet are compared.
 """
 
 from __future__ import annotations
@@ -31,8 +34,11 @@ TREES = 16
 DEPTH = 3
 NEIGHBOURS, FAR_NEIGHBOURS = 8, 32
 LINKS_PER_TASK = 200_000
-#: How far below the asked similarity the estimate from signatures may lie, in standard errors.
-MARGIN = 4
+#: How far below the asked similarity the estimate from signatures may lie, in standard errors: for
+#: neighbours, and for the last search, where a link is lost with a chance of about one in ten million.
+MARGIN, WIDE_MARGIN = 4, 6
+#: Parts that linked documents agree on beyond the first; so many may be empty without being compared.
+SPARE_PARTS = 1
 
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -83,6 +89,78 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), column], names=["id", "shingles"])
 
 
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Largest set size of each class, and how many shingles linked sets up to that size can differ in.
+
+    Sets that can be linked are in the same class or in adjacent ones. Sets smaller than the first
+    size are linked with equal sets only.
+    """
+    sizes = [] if percent >= 100 else [-(-percent // (100 - percent))]
+    while sizes and sizes[-1] < 1 << 40:
+        sizes.append(sizes[-1] * 100 // percent)
+    largest = np.array(sizes, np.int64)
+    return largest, 2 * largest * (100 - percent) // (100 + percent)
+
+
+def _part_keys(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    largest, differ = size_classes(percent)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            sets = [s for s in shingle_sets(batch.column("text")) if len(largest) and len(s) >= largest[0]]
+            if not sets:
+                continue
+            sizes, every = np.array([len(s) for s in sets]), np.concatenate(sets)
+            prints = np.add.reduceat(every, np.cumsum(sizes) - sizes)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(every ^ _FACTORS[1]))])
+            for up in (0, 1):
+                group = np.searchsorted(largest, sizes) + up
+                parts = differ[group] + 1 + SPARE_PARTS
+                first = np.cumsum(parts) - parts
+                # sets are sorted, so each part is a run of them
+                part = ((every >> np.uint64(32)) * np.repeat(parts, sizes).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(part + np.repeat(first, sizes), minlength=parts.sum()))])
+                empty = np.diff(ends) == 0
+                owner = np.repeat(np.arange(len(sets)), parts)
+                place = (np.arange(len(owner)) - first[owner]) * len(largest) + group[owner]
+                key = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ mix(place.astype(np.uint64) + np.uint64(1)))
+                use = ~empty | (np.bincount(owner, empty)[owner] > SPARE_PARTS)
+                yield pa.RecordBatch.from_arrays([pa.array(key[use].view(np.int64)), pa.array(prints[owner[use]].view(np.int64))], names=["part", "print1"])
+
+    return keys
+
+
+def _alike(least: float) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, VALUES) for x in (left, right))
+        return pa.array((a == b).mean(1) >= least)
+
+    return alike
+
+
+def part_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of `sets` (id, print1, signature, label) with different labels that agree on a part.
+
+    No pair that can be linked is left out, except for those whose signatures differ far more than
+    their sets.
+    """
+    parts = docs.select("text").mapInArrow(_part_keys(percent), "part bigint, print1 bigint")
+    some = F.expr("cast(print1 & 2147483647 AS int)")  # enough to tell sets apart, and half as much to shuffle
+    shared = parts.groupBy("part").agg(F.min(some).alias("low"), F.max(some).alias("high")).where("low <> high").select("part")
+    shared = saved(shared, "shared-parts")
+    members = saved(parts.join(broadcast_if_small(shared), "part", "left_semi").distinct(), "part-members")
+    members = members.join(sets.select("print1", "id", "label"), "print1").select("part", "id", "label")
+    mixed = members.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("part")
+    members = saved(members.join(mixed, "part", "left_semi"), "mixed-parts")
+    left, right = (members.select("part", F.col("id").alias(i), F.col("label").alias(f"{i}_label")) for i in "ab")
+    pairs = left.join(right, "part").where("a < b AND a_label <> b_label").select("a", "b").distinct()
+    for i in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(i), F.col("signature").alias(f"{i}_signature")), i)
+    share = percent / 100
+    least = share - WIDE_MARGIN * (share * (1 - share) / VALUES) ** 0.5
+    return pairs.where(F.arrow_udf(_alike(least), "boolean")("a_signature", "b_signature")).select("a", "b")
+
+
 def _neighbours(reach: int, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -171,24 +249,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     least = percent / 100 - MARGIN * (percent / 100 * (1 - percent / 100) / VALUES) ** 0.5
     near = saved(forest_pairs(sets.select("id", "signature", F.col("id").alias("label")), NEIGHBOURS, least), "near-pairs")
-    involved = saved(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
-    shingles = saved(docs.join(broadcast_if_small(involved), "id", "left_semi").mapInArrow(_sets, "id bigint, shingles array<bigint>"), "near-shingles")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def shingles_of(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
+        texts = docs.join(broadcast_if_small(ids), "id", "left_semi")
+        return ids, saved(texts.mapInArrow(_sets, "id bigint, shingles array<bigint>"), "near-shingles")
+
+    def confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
         left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
         right = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
         both = F.size(F.array_intersect("left", "right"))
         shared = pairs.join(left, "a").join(right, "b").select("a", "b", both.alias("both"), (F.size("left") + F.size("right")).alias("sum"))
         return shared.where(F.expr(f"100L * both >= {percent}L * (sum - both)")).select("a", "b")
 
+    involved, shingles = shingles_of(near)
     nodes = involved.withColumnRenamed("id", "node")
-    links = saved(confirmed(near), "near-links")
-    labels = components(nodes, links)
-    apart = sets.select("id", "signature").join(labels.withColumnRenamed("node", "id"), "id")
-    more = saved(confirmed(forest_pairs(apart, FAR_NEIGHBOURS, least)), "far-links")
-    labels = components(nodes, links.unionByName(more))
-
-    groups = sets.join(labels.withColumnRenamed("node", "id"), "id", "left").where("copies > 1 OR label <> id")
+    links = saved(confirmed(near, shingles), "near-links")
+    labels = components(nodes, links).withColumnRenamed("node", "id")
+    apart = sets.select("id", "signature").join(labels, "id")
+    far = saved(confirmed(forest_pairs(apart, FAR_NEIGHBOURS, least), shingles), "far-links")
+    links = links.unionByName(far)
+    labels = components(nodes, links).withColumnRenamed("node", "id")
+
+    every = sets.join(labels, "id", "left").select("id", "print1", "signature", F.coalesce("label", "id").alias("label"))
+    rest = saved(part_pairs(docs, every, percent), "part-pairs")
+    if not rest.isEmpty():
+        involved, shingles = shingles_of(rest)
+        links = links.unionByName(saved(confirmed(rest, shingles), "part-links"))
+        labels = components(nodes.unionByName(involved.withColumnRenamed("id", "node")), links).withColumnRenamed("node", "id")
+
+    groups = sets.join(labels, "id", "left").where("copies > 1 OR label <> id")
     groups = saved(groups.select(*same_set, F.coalesce("label", "id").alias("component_id")), "near-groups")
     of_group = found.join(broadcast_if_small(groups), same_set, "left")
     component = F.coalesce("component_id", "id")
