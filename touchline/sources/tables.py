@@ -155,6 +155,12 @@ def insert_overwrite(df: DataFrame, table: str) -> None:
     df.sparkSession.catalog.refreshTable(table)
 
 
+def append_rows(df: DataFrame, table: str) -> None:
+    """Add rows to an existing table, binding columns by name."""
+    _laid_out(df, table).write.insertInto(table)
+    df.sparkSession.catalog.refreshTable(table)
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions ``df`` has rows for (``df`` must not read ``table``)."""
     spark = df.sparkSession
