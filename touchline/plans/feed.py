@@ -146,10 +146,10 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _landed_schema():
-    """Landed file layout: the body line number, then the payload's own columns, as text."""
+    """Landed file layout: the body line number, then the payload's own columns, as text; the folder's name gives the id."""
     from pyspark.sql.types import StringType, StructField, StructType
 
-    return StructType([StructField(n, StringType(), True) for n in ("line_no",) + FIELDS])
+    return StructType([StructField(n, StringType(), True) for n in ("line_no",) + FIELDS + ("fetch_id",)])
 
 
 def land_feed(
@@ -191,6 +191,28 @@ def refetch_failed(last: DataFrame, fetch: Callable[[DataFrame], DataFrame], fol
     return materialize(settled.unionByName(answered.withColumn("requests", F.col("requests") + 1)))
 
 
+def clubs_never_asked(match_info: DataFrame, responses: DataFrame) -> DataFrame:
+    """Keys of the clubs that play in the match feed but were never asked for: names without their spaces."""
+    names = match_info.select(F.explode(F.array("home_team", "away_team")).alias("name"))
+    keys = names.select(F.replace("name", F.lit(" "), F.lit("")).alias("club_key")).where("club_key <> ''").distinct()
+    return keys.join(responses.select("club_key"), "club_key", "left_anti")
+
+
+def land_new_clubs(
+    match_info: DataFrame, responses: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str
+) -> DataFrame:
+    """Ask the feed for every club that it was never asked for, once, and land the answers under ``folder``.
+
+    ``fetch`` is as for :func:`refetch_failed`. Returns the landed lines with the key asked for; clubs
+    without a usable answer have an error record in ``folder/errors``.
+    """
+    spark = match_info.sparkSession
+    answers = materialize(fetch(clubs_never_asked(match_info, responses)))
+    land_feed(spark, answers, folder)
+    asked = answers.where(successful(answers)).select("fetch_id", "club_key")
+    return read_landing(spark, f"{folder}/landing").join(asked, "fetch_id").select("club_key", "fetch_id", "line_no", *FIELDS)
+
+
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Per requested key: requests, successes (status 200 with a body), failures by kind, the
     time of the last success and the status of the latest request."""
