@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from touchline.llm import chat, decontaminate, language, near_duplicates, packing, quality, repeated_passages, secret_scan, toxicity, warc
@@ -87,7 +88,7 @@ def test_a_large_group_of_near_copies_becomes_one_component(spark):
     assert found.where("component_id = 0").count() == 1500
 
 
-def test_linked_sets_always_agree_on_a_part():
+def test_linked_sets_agree_on_more_parts_than_are_ignored():
     rng = random.Random(10)
     for percent in (80, 85):
         for n in [*range(5, 40), 150, 700]:
@@ -99,9 +100,10 @@ def test_linked_sets_always_agree_on_a_part():
                     continue
                 keys = [set(), set()]
                 for k, t in enumerate((words, text)):
-                    for found in near_duplicates._part_keys(percent)(iter([pa.record_batch({"text": [" ".join(t)]})])):
-                        keys[k] |= set(found["part"].to_pylist())
-                assert keys[0] & keys[1], (percent, n)
+                    for found in near_duplicates._part_keys(percent)(iter([pa.record_batch({"id": [k], "text": [" ".join(t)]})])):
+                        keys[k] |= set(zip(found["part"].to_pylist(), found["up"].to_pylist(), strict=True))
+                shared = [len({p for p, up in keys[0] if up == x} & {p for p, up in keys[1] if up == y}) for x in (0, 1) for y in (0, 1)]
+                assert max(shared) > near_duplicates.SPARE_PARTS, (percent, n)
 
 
 def test_near_copies_in_a_crowd_of_similar_documents_are_linked(spark):
@@ -172,6 +174,14 @@ def test_secrets_equal_plain_search_and_leave_nothing_after_redaction(spark):
     assert [r["text"] for r in clean.where("doc_id IN (2, 5, 6)").orderBy("doc_id").collect()] == [SECRETS[i] for i in (2, 5, 6)]
 
 
+def test_nothing_is_left_of_private_keys(spark):
+    body = "MIIBmadeUpForThisTest\nQkFTRTY0\n"
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "-----END RSA PRIVATE KEY-----"
+    texts = [f"a {begin}{body}{end} b {begin}{body}{end}\nc", f"a {begin}{body}", begin.strip(), f"{begin}{body * 20000}{end}"]
+    clean = secret_scan.redact_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in clean.orderBy("doc_id").collect()] == ["a [SECRET] b [SECRET]\nc", "a [SECRET]", "[SECRET]", "[SECRET]"]
+
+
 def test_mandatory_trigrams():
     assert secret_scan.mandatory_trigrams("ab?cdef") == [frozenset({"cde", "def"})]
     assert secret_scan.mandatory_trigrams("(abc|x)[0-9]+") == []
@@ -203,7 +213,7 @@ def test_archived_pages_read_back(spark):
 def test_packed_sequences_hold_every_document(spark, docs):
     content = packing.read_tokenizer(os.environ["TOKENIZER_DIR"])
     pieces = packing.pack_documents(docs, content, with_ids=True).collect()
-    whole, plain = defaultdict(list), packing.WordIds(content).tokenizer
+    whole, plain = defaultdict(list), Tokenizer.from_str(content)
     for r in sorted(pieces, key=lambda r: (r["doc_id"], r["piece"])):
         assert r["start"] == len(whole[r["doc_id"]]) and r["length"] == len(r["ids"]) <= 4096
         whole[r["doc_id"]] += r["ids"]
@@ -215,6 +225,21 @@ def test_packed_sequences_hold_every_document(spark, docs):
     assert max(ends.values()) <= 4096 and len(ends) <= sum(ends.values()) / 4096 + 2
 
 
+def test_word_ids_equal_the_tokenizers(monkeypatch):
+    """Made-up texts that quote control tokens and the mark between words, with a store that overflows."""
+    monkeypatch.setattr(packing, "WORDS_KEPT", 300)
+    content, rng = packing.read_tokenizer(os.environ["TOKENIZER_DIR"]), random.Random(4)
+    for as_text in (False, True):
+        plain, store = Tokenizer.from_str(content), packing.WordIds(content, as_text)
+        plain.encode_special_tokens = as_text
+        for _ in range(12):
+            odd = ["<|endoftext|>", "x<|startoftext|>y", "don't", "É½", "\u00a0", "a\u00a0b", *["\x01"] * rng.randint(0, 1)]
+            texts = [" ".join(rng.sample([*prose(rng, 60).split(), "again", "and", *odd], 40)) for _ in range(5)]
+            ids, first = store.tokens(pa.array(texts))
+            found = [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
+            assert found == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_dominating_sets_never_cost_a_sequence():
     def fewest(sizes, room):
         best = len(sizes)

@@ -34,68 +34,84 @@ END_ID = 1
 #: Distinct words whose ids a Python worker remembers, about 50 bytes each.
 WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 4096
-
-
-def _tokenizer(content: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+#: Written between words that are tokenized together; hardly any text holds it.
+BETWEEN = "\x01"
 
 
 @cache
-def word_ids(content: str) -> WordIds:
+def word_ids(content: str, controls_as_text: bool) -> WordIds:
     """The worker's own store, which lives on from task to task."""
-    return WordIds(content)
+    return WordIds(content, controls_as_text)
 
 
 class WordIds:
     """Token ids of words, by the words' hashes."""
 
-    def __init__(self, content: str) -> None:
-        self.tokenizer = _tokenizer(content)
-        self.forget()
+    def __init__(self, content: str, controls_as_text: bool = False) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
+        from tokenizers import Tokenizer
 
-    def forget(self) -> None:
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = controls_as_text
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids[0]
         self.hash = np.zeros(0, np.uint64)
-        self.first, self.count, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.first, self.count, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, words: Words, which: np.ndarray) -> Iterator[np.ndarray]:
-        """Ids of single words, some thousands at a time, since the tokenizer's results are large."""
+    def _encode(self, words: Words, which: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of single words, and how many each has, some thousands at a time."""
         for at in range(0, len(which), WORDS_AT_ONCE):
             part = which[at : at + WORDS_AT_ONCE]
             spans = zip(words.start[part].tolist(), words.end[part].tolist(), strict=True)
-            for found in self.tokenizer.encode_batch_fast([words.data[a:b].tobytes().decode() for a, b in spans], add_special_tokens=False):
-                yield np.array(found.ids, np.uint32)
+            texts = [words.data[a:b].tobytes().decode() for a, b in spans]
+            joined = f" {BETWEEN} ".join(texts)
+            if joined.count(BETWEEN) < len(texts):
+                ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+                ends = np.flatnonzero(ids == self.between)
+                yield np.delete(ids, ends), np.diff(ends, prepend=-1, append=len(ids)) - 1
+            else:
+                lists = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                yield np.array([i for ids in lists for i in ids], np.uint32), np.fromiter(map(len, lists), np.int64, len(lists))
+
+    def _ids_of(self, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of entries one after another, and where each begins."""
+        count = self.count[entry]
+        ends = np.append(0, np.cumsum(count))
+        return self.ids[np.repeat(self.first[entry] - ends[:-1], count) + np.arange(ends[-1])], ends
+
+    def _make_room(self) -> None:
+        """Keep the words that came up again since the last time, or none if these are too many."""
+        keep = np.flatnonzero(self.uses > 1)
+        keep = keep[: len(keep) if len(keep) < WORDS_KEPT / 2 else 0]
+        self.ids, ends = self._ids_of(keep)
+        self.hash, self.count, self.first, self.uses = self.hash[keep], self.count[keep], ends[:-1], np.zeros(len(keep), np.int64)
 
     def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text begins."""
         words = split_words(column)
         distinct, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.hash) > WORDS_KEPT:
-            self.forget()
+            self._make_room()
         place = np.searchsorted(self.hash, distinct)
         new = np.append(self.hash, np.uint64(0))[place] != distinct
         new |= place == len(self.hash)
         if new.any():
-            lists = list(self._encode(words, example[new]))
-            count = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids, counts = zip(*self._encode(words, example[new]), strict=True)
+            count = np.concatenate(counts)
             first = len(self.ids) + np.cumsum(count) - count
-            self.ids = np.concatenate([self.ids, *lists])
+            self.ids = np.concatenate([self.ids, *ids])
             place = place[new]
             self.hash = np.insert(self.hash, place, distinct[new])
-            self.first, self.count = np.insert(self.first, place, first), np.insert(self.count, place, count)
-        entry = np.searchsorted(self.hash, distinct)[which]
-        count = self.count[entry]
-        ends = np.append(0, np.cumsum(count))
-        return self.ids[np.repeat(self.first[entry] - ends[:-1], count) + np.arange(ends[-1])], ends[words.first]
+            self.first, self.count, self.uses = (np.insert(a, place, b) for a, b in ((self.first, first), (self.count, count), (self.uses, 0)))
+        entry = np.searchsorted(self.hash, distinct)
+        self.uses[entry] += 1
+        ids, ends = self._ids_of(entry[which])
+        return ids, ends[words.first]
 
 
-def _pieces(content: str, capacity: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pieces(content: str, controls_as_text: bool, capacity: int, end_id: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task, seen = word_ids(content), uuid4().hex, np.zeros(capacity + 1, np.int64)
+        words, task, seen = word_ids(content, controls_as_text), uuid4().hex, np.zeros(capacity + 1, np.int64)
         for batch in small_batches(batches):
             ids, first = words.tokens(batch.column("text"))
             rows: dict[str, list] = {name: [] for name in ("id", "piece", "start", "length", "ids_crc32", "number", "ids")}
@@ -210,18 +226,20 @@ class Plan:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = False
+    docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY, end_id: int = END_ID,
+    with_ids: bool = False, controls_as_text: bool = False,
 ) -> DataFrame:
     """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset, and ids if asked for.
 
     A document is its text's ids and `end_id`; null and empty texts are that id alone. Only longer
     documents are cut. `tokenizer_json` is the content of a tokenizer file whose tokenizer drops
-    white space. Rows are packed one by one, so repeated and null ids are harmless.
+    white space. Where a text quotes one of its control tokens, such as <|endoftext|>, that token results;
+    with `controls_as_text` the quote stays ordinary text. Rows are packed one by one, so repeated and null ids are harmless.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     kinds = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, number bigint, ids array<int>, task string"
-    pieces = saved(rows.mapInArrow(_pieces(tokenizer_json, capacity, end_id, with_ids), kinds), "token-pieces")
+    pieces = saved(rows.mapInArrow(_pieces(tokenizer_json, controls_as_text, capacity, end_id, with_ids), kinds), "token-pieces")
     by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect():

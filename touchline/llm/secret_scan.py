@@ -33,7 +33,8 @@ RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}", 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1),
+    # up to the end line or, without one, to the end of the text
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]*?(?:-----END [A-Z ]*PRIVATE KEY-----|(?![\s\S]))", 1),
     Rule("google_key", r"AIza[0-9A-Za-z_-]{35}", 39),
 )
 #: The kinds that the digest of `document_secrets` covers.
