@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 VALUES = 64
 TREES = 16
 DEPTH = 3
-NEIGHBOURS, FAR_NEIGHBOURS = 1, 32
+NEIGHBOURS, FAR_NEIGHBOURS = 1, 8
 LINKS_PER_TASK = 200_000
 #: How far below the asked similarity the estimate from signatures may lie, in standard errors; a link
 #: is lost by that with a chance of about three in ten million.
