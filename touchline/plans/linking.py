@@ -382,7 +382,8 @@ def record_links(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def clusters(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One cluster per connected component of the fuzzy-link graph over provider records."""
-    labels = connected_components(*record_links(normalized, threshold))
+    nodes, links = record_links(normalized, threshold)
+    labels = connected_components(nodes, materialize(links.distinct()))
     return labels.select(
         F.col("node.provider").cast("int").alias("provider"),
         F.col("node.provider_id").alias("provider_id"),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators.contract import schema_problems
@@ -33,6 +36,25 @@ def validate(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)
 
 
+def load_counts(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows and missing values per column of every daily load: the rows whose files landed on one UTC day.
+
+    Each feed is read once and summed per day before anything is shuffled.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("file_modification_time") / F.lit(86_400_000_000)).cast("int"))
+    parts = []
+    for name, feed in feeds.items():
+        nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"nulls_{i}") for i, c in enumerate(feed.columns)]
+        loads = feed.groupBy(day.alias("load_date")).agg(F.count("*").alias("rows"), *nulls)
+        each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"nulls_{i}").alias("nulls")) for i, c in enumerate(feed.columns)])
+        parts.append(loads.select(F.lit(name).alias("table_name"), "load_date", "rows", F.inline(each)))
+    return reduce(DataFrame.unionByName, parts).select("table_name", "load_date", "column_name", "rows", "nulls")
+
+
+def run_daily_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_counts({t: read_raw(spark, source_dir, t) for t in ("club_ratings", "match_info", "match_stats")})
+
+
 def run_table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_counts(spark, {t: read_raw(spark, source_dir, t) for t in RAW_TABLES})
 

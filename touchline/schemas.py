@@ -7,6 +7,7 @@ Tables are held to these schemas by :mod:`touchline.operators.contract`. Match i
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -128,6 +129,27 @@ FEED_RESPONSE = _schema(
     ("body", StringType()),
 )
 
+# Bronze ratings that keep the landed file name of each row's version, so that files with equal
+# modification times resolve the same way in whatever order they are loaded.
+CLUB_ELO_VERSIONED = StructType(CLUB_ELO.fields + [StructField("file_name", StringType(), True)])
+
+FILE_REGISTER = _schema(
+    ("file_name", StringType()),
+    ("file_modification_time", TimestampType()),
+    ("run", IntegerType()),
+    ("late", BooleanType()),
+    ("rows", LongType()),
+    ("live_rows", LongType()),
+)
+
+PLAYER_ID_REGISTER = _schema(
+    ("provider", IntegerType()),
+    ("provider_id", LongType()),
+    ("player_id", LongType()),
+    ("first_id", LongType()),
+    ("first_run", IntegerType()),
+)
+
 # Bronze and silver tables by catalog name (database.table), with their declared schemas.
 BRONZE_TABLES = {
     "raw_club_elo": CLUB_ELO,

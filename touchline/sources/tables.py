@@ -27,6 +27,7 @@ from touchline.schemas import BRONZE_TABLES, SILVER_TABLES
 SPLIT_KEYS = {
     "raw_club_elo": "Club",
     "raw_club_elo_stream": "Club",
+    "raw_club_elo_registered": "Club",
     "raw_match_info": "match_id",
     "raw_match_summary": "match_id",
     "standing_contributions": "match_id",
