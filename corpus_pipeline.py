@@ -23,6 +23,7 @@ from touchline.sources.raw import read_raw
 LANGUAGE_SCORE = 0.5
 #: Documents that share this part of their passages, in percent, teach a model the same text again.
 DUPLICATE_PERCENT = 80
+ROW = "row_of_stage"
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +34,28 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return found.where(known).select("doc.*")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """`docs` with the column ROW, a number of each row's own: doc_id where no row lacks or repeats one."""
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """`docs` as given by `with_row_keys`, without the rows that `dropped` names and without their keys."""
+    return docs.join(broadcast_if_small(saved(dropped.select(ROW), "dropped-rows")), ROW, "left_anti").drop(ROW)
+
+
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    dropped = saved(near_duplicates(docs, percent=DUPLICATE_PERCENT).where("NOT kept").select("doc_id"), "duplicate-ids")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    docs = with_row_keys(docs)
+    return without_rows(docs, near_duplicates(docs, ROW, percent=DUPLICATE_PERCENT).where("NOT kept"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    leaks = benchmark_passages(docs, read_raw(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(saved(leaks, "leak-ids")), "doc_id", "left_anti").select(docs.columns)
+    docs = with_row_keys(docs)
+    return without_rows(docs, benchmark_passages(docs, read_raw(spark, sf_dir, "benchmark"), ROW).distinct())
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +64,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with token ids and their places in sequences."""
-    return pack_documents(docs, read_tokenizer(os.environ["TOKENIZER_DIR"]), with_ids=True)
+    """Pieces of documents with token ids and their places in sequences; quoted control tokens stay text."""
+    return pack_documents(docs, read_tokenizer(os.environ["TOKENIZER_DIR"]), with_ids=True, controls_as_text=True)
 
 
 STAGES = [
