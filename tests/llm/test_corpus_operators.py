@@ -126,6 +126,18 @@ def test_pipeline_drops_documents_that_share_four_fifths(spark):
     assert {r["doc_id"] for r in corpus_pipeline.deduplicated(spark, docs, "").collect()} == {0, 2}
 
 
+def test_pipeline_stages_decide_by_row(spark, sf0001):
+    """Copies go and clean rows stay, also where ids are null or repeated."""
+    a, b, c = (prose(random.Random(i), 60) for i in (21, 22, 23))
+    leak = spark.read.parquet(f"{sf0001}/benchmark.parquet").where("text IS NOT NULL").orderBy(F.desc(F.length("text"))).first().text
+    rows = [(1, a), (1, a), (1, b), (None, b), (None, c), (2, None), (2, f"{c[:200]} {leak}"), (None, f"{b[:200]} {leak}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.deduplicated(spark, docs, sf0001)
+    assert kept.columns == docs.columns and Counter(r.text for r in kept.collect()) == Counter({t for _, t in rows})
+    clean = corpus_pipeline.decontaminated(spark, docs, sf0001)
+    assert sorted(map(str, clean.collect())) == sorted(map(str, docs.limit(6).collect()))
+
+
 def test_quality_measures_equal_plain_counting(docs):
     for r in quality.judge_quality(docs).collect():
         text = odd_texts()[r["doc_id"]] or ""
