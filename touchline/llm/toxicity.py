@@ -12,6 +12,7 @@ example stands for, give the score; their ids are its evidence.
 from __future__ import annotations
 
 from collections.abc import Callable
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ NEIGHBOURS = 25
 BLOCK = 64
 #: A term enters the vocabulary if it occurs in this share of one label's examples ...
 TERM_SHARE = 0.03
-#: ... and its chi-square statistic against the label is at least this.
-TERM_CHI2 = 40.0
+#: ... and goes with that label so clearly that among all terms no more than this many would by chance.
+CHANCE_TERMS = 1.0
 MAX_TERMS = 5000
 
 _BREAKS = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
@@ -125,13 +126,15 @@ def build_index(labelled: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     share = examples.groupBy("toxic").count().collect()
     n = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in share}
     terms = examples.select("toxic", F.explode(F.arrow_udf(_terms, "array<bigint>")("text")).alias("term"))
+    # with continuity correction, so that rare terms are not overrated
     found = terms.groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b"))
-    all_n = n[0] + n[1]
-    chi2 = F.expr(f"{all_n}D * power(a * {n[0]}D - b * {n[1]}D, 2) / ({max(n[0], 1)}D * {max(n[1], 1)}D * (a + b) * greatest({all_n} - a - b, 1))")
+    all_n, tested = n[0] + n[1], max(1, found.count())
+    least = NormalDist().inv_cdf(1 - CHANCE_TERMS / tested / 2) ** 2
+    chi2 = F.expr(f"{all_n}D * power(greatest(abs(a * {n[0]}D - b * {n[1]}D) - {all_n / 2}D, 0), 2) / ({max(n[0], 1)}D * {max(n[1], 1)}D * (a + b) * greatest({all_n} - a - b, 1))")
     chosen = (
         found.where((F.col("a") >= TERM_SHARE * n[1]) | (F.col("b") >= TERM_SHARE * n[0]))
         .withColumn("chi2", chi2)
-        .where(F.col("chi2") >= TERM_CHI2)
+        .where(F.col("chi2") >= least)
         .orderBy(F.desc("chi2"), "term")
         .limit(MAX_TERMS)
         .collect()
