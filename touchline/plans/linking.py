@@ -11,7 +11,7 @@ How it runs on Spark:
 * Identical records are collapsed first and carry a copy count, so a record repeated many
   times is linked once; output rows are expanded back to their copies at the end.
 * Pairs come from :func:`touchline.operators.linkage.similar_pairs_across`, which compares
-  small birth-date blocks pair by pair and never enumerates a crowded one.
+  small birth-date blocks pair by pair and spreads the pairs of a crowded one over many tasks.
 * The outer joins are rebuilt from pairs: matched pairs, plus records of each side with
   no partner. Provider 3 links to a provider 1+2 row through either record, which turns
   the ``OR`` condition into two equi-joins on record ids.
