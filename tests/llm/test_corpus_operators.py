@@ -106,6 +106,22 @@ def test_linked_sets_agree_on_more_parts_than_are_ignored():
                 assert max(shared) > near_duplicates.SPARE_PARTS, (percent, n)
 
 
+def test_documents_that_meet_in_several_parts_are_compared_once():
+    def rows(parts, lowest):
+        at = [(part, i) for part in parts for i in range(3)]
+        n = len(at)
+        ids = pa.array([i for _, i in at])
+        columns = {"part": pa.array([p for p, _ in at]), "low": pa.array([0] * n), "high": pa.array([0] * n), "share": pa.array([0] * n)}
+        columns |= {"id": ids, "label": ids, "wide": pa.array([b"w" * near_duplicates.WIDE] * n), "lowest": pa.array([lowest[i] for _, i in at])}
+        return pa.RecordBatch.from_pydict(columns)
+
+    compare = near_duplicates._compared(0.8)
+    # document 2 lists no part in common with the others, so it is found wherever it is met
+    found = compare(iter([rows([-4, 7], [[-4, 7], [-9, -4, 7], [5]]), rows([9], [[-4, 7], [-9, -4, 7], [5]])]))
+    pairs = sorted((a, b) for batch in found for a, b in zip(*batch.to_pydict().values(), strict=True))
+    assert pairs == [(0, 1)] + [(0, 2)] * 3 + [(1, 2)] * 3
+
+
 def test_near_copies_in_a_crowd_of_similar_documents_are_linked(spark):
     # made-up documents that share most of a text, yet too little for a link; every fifth has a copy with other last words
     rng = random.Random(11)

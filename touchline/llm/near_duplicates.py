@@ -45,6 +45,8 @@ MARGIN = 5
 SPARE_PARTS = 24
 #: Values of the longer signatures in the last search, and documents of a part that are compared at once.
 WIDE, PART_ROWS = 1024, 1000
+#: Lowest parts known of each document there, by which a pair is told from one already found in a lower part.
+LOWEST_PARTS = 16
 
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WIDE_FACTORS = np.random.default_rng(6).integers(0, 1 << 63, WIDE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -155,19 +157,33 @@ def _wide_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([w.tobytes() for w in wide], pa.binary())], names=["id", "wide"])
 
 
+def _lowest(column: pa.ListArray) -> np.ndarray:
+    """The lists as rows of LOWEST_PARTS; shorter ones are filled up with the largest number."""
+    sizes = column.value_lengths().to_numpy()
+    out = np.full((len(column), LOWEST_PARTS), np.iinfo(np.int64).max)
+    out[np.arange(LOWEST_PARTS) < sizes[:, None]] = column.flatten().to_numpy()
+    return out
+
+
 def _compared(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of rows of the same (part, low, high) that look alike; the rows come sorted by these."""
+    """Pairs of rows of the same (part, low, high) that look alike; the rows come sorted by these.
+
+    A pair is left out where the documents' lowest parts show that they also meet in a lower one.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
+            if not len(batch):
+                continue
             rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("part", "low", "high", "share", "id", "label")]
             rows.append(np.frombuffer(b"".join(batch.column("wide").to_pylist()), np.uint8).reshape(-1, WIDE))
+            rows.append(_lowest(batch.column("lowest")))
             old = 0
             if kept is not None:
                 old = len(kept[0])
                 rows = [np.concatenate(x) for x in zip(kept, rows, strict=True)]
-            part, low, high, share, ids, label, wide = rows
+            part, low, high, share, ids, label, wide, lowest = rows
             starts = np.ones(len(part), bool)
             starts[1:] = (part[1:] != part[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
             begin = np.flatnonzero(starts)[np.cumsum(starts) - 1]
@@ -179,10 +195,13 @@ def _compared(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 apart = (label[after] != label[before]) & ((low[after] == high[after]) | (share[after] != share[before]))
                 after, before = after[apart], before[apart]
                 alike = (wide[after] == wide[before]).mean(1) >= least
-                a, b = ids[after[alike]], ids[before[alike]]
+                after, before = after[alike], before[alike]
+                met = (lowest[after][:, :, None] == lowest[before][:, None, :]).any(2) & (lowest[after] < part[after][:, None])
+                new = ~met.any(1)
+                a, b = ids[after[new]], ids[before[new]]
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-            kept = [x[begin[-1] :] for x in rows] if len(part) else kept
+            kept = [x[begin[-1] :] for x in rows]
 
     return pairs
 
@@ -202,12 +221,15 @@ def part_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = saved(rare.select("part", "id").join(sets.select("id", "label"), "id"), "rare-parts")
     mixed = members.groupBy("part").agg(F.min("label").alias("first"), F.max("label").alias("last"), F.count("*").alias("n"))
     mixed = mixed.where("first <> last").select("part", F.ceil(F.col("n") / PART_ROWS).alias("shares"))
-    dealt = members.join(mixed, "part").withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")))
+    meeting = members.join(mixed, "part")
+    lowest = meeting.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("part")), 1, LOWEST_PARTS).alias("lowest"))
+    dealt = meeting.withColumn("share", F.pmod(F.xxhash64("id"), F.col("shares")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
     dealt = dealt.withColumns({"low": F.least("share", "other"), "high": F.greatest("share", "other")})
-    wide = saved(texts.mapInArrow(_wide_signatures, "id bigint, wide binary"), "wide-signatures")
+    wide = texts.mapInArrow(_wide_signatures, "id bigint, wide binary")
     place = ["part", "low", "high"]
-    rows = dealt.join(wide, "id").select(*place, "share", "id", "label", "wide").repartition(*place).sortWithinPartitions(*place)
+    known = saved(wide.join(lowest, "id"), "compared-documents")
+    rows = dealt.join(known, "id").select(*place, "share", "id", "label", "wide", "lowest").repartition(*place).sortWithinPartitions(*place)
     return rows.mapInArrow(_compared(least_estimate(percent, WIDE)), "a bigint, b bigint").distinct()
 
 
