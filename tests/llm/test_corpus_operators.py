@@ -310,6 +310,28 @@ def test_benchmark_passages_are_found_with_edits_and_clean_texts_are_not(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (1, 1), (2, 2), (103, 0)}
 
 
+def test_short_benchmark_items_are_found_as_whole_words_only(spark):
+    items = [(1, "Who won in 1966?"), (2, "aaaaaaaa"), (3, "Yes."), (4, None), (5, "Où est la gare ?")]
+    texts = [
+        "Quiz: who won, in 1966",
+        "Who won in 1966",
+        "who won in 19667 times",
+        "Somewho won in 1966",
+        "who win in 1966",
+        "baaaaaaaa aaaaaaaa yes",
+        "aaaaaaaaa",
+        "who won in",
+        "1966",
+        "",
+        None,
+        "- où est la GARE",
+    ]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, item_id string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["start"], r["end"], r["edits"]) for r in decontaminate.benchmark_passages(docs, benchmark).collect()}
+    assert found == {(0, 1): (6, 22, 0), (1, 1): (0, 15, 0), (5, 2): (10, 18, 0), (11, 5): (2, 16, 0)}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(6)
     rows = [(i, prose(rng, 30, "abcdefg" if i % 2 else "nopqrstu"), "one" if i % 2 else "two") for i in range(60)]

@@ -6,6 +6,9 @@ shares at least m - q + 1 - k * q of its q-grams with the text (the q-gram lemma
 diagonals, i.e. at nearly the same distance between place in the text and place in the segment.
 So shared q-grams are counted in overlapping bands of diagonals, bands below the bound are
 dropped, and what is left is verified by an alignment confined to the band.
+
+Items of fewer than SHORT letters and digits would be found by chance if edits were allowed. They
+are found only letter by letter, beginning and ending where a word does.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ Q = 8
 SEGMENT, STEP = 100, 50
 #: Edits allowed per character of a segment.
 EDIT_SHARE = 0.08
-#: Items with fewer letters and digits are too short to tell a leak from chance and are not searched.
-MIN_CHARS = 40
+#: Items with fewer letters and digits than this are found only as a whole and without edits.
+SHORT = 40
 #: Benchmark text searched in one pass over the documents; a larger benchmark takes several passes.
 BLOCK_BYTES = 1 << 24
 
@@ -50,7 +53,7 @@ class Segments:
         for item, text in items:
             letters = _FOLD[np.frombuffer(text.encode(), np.uint8)]
             letters = letters[_KEEP[letters]]
-            if len(letters) < MIN_CHARS:
+            if len(letters) < Q:
                 continue
             starts = range(0, len(letters) - SEGMENT + 1, STEP) if len(letters) > SEGMENT else [0]
             starts = sorted({*starts, max(0, len(letters) - SEGMENT)})
@@ -58,7 +61,8 @@ class Segments:
             owner += [item] * len(starts)
         self.item = np.array(owner, np.int64)
         self.length = np.array([len(p) for p in parts], np.int64)
-        self.edits = (self.length * EDIT_SHARE).astype(np.int64)
+        self.short = self.length < SHORT
+        self.edits = np.where(self.short, 0, self.length * EDIT_SHARE).astype(np.int64)
         self.least = self.length - Q + 1 - self.edits * Q
         self.letters = np.zeros((len(parts), SEGMENT), np.uint8)
         for row, part in enumerate(parts):
@@ -92,6 +96,21 @@ def _aligned(segments: Segments, segment: np.ndarray, letters: np.ndarray, low:
     return best, place
 
 
+def _whole(segments: Segments, segment: np.ndarray, at: np.ndarray, letters: np.ndarray, kept: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each short segment stands at `at` letter by letter, in one text and as whole words."""
+    text = np.searchsorted(first, at, "right") - 1
+    end = at + segments.length[segment]
+    same = end <= first[text + 1]
+    for i in range(SHORT - 1):
+        here = np.minimum(at + i, len(letters) - 1)
+        same &= (letters[here] == segments.letters[segment, i]) | (i >= segments.length[segment])
+    # neighbouring letters of one word are also neighbours in the text as it was
+    joined = np.append(np.diff(kept) == 1, False)
+    cut_before = (at == first[text]) | ~joined[at - 1]
+    cut_after = (end >= first[text + 1]) | ~joined[np.minimum(end, len(letters)) - 1]
+    return same & cut_before & cut_after
+
+
 def _search(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments: Segments = shared.value
@@ -117,6 +136,13 @@ def _search(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             n = segments.first[entry + 1] - segments.first[entry]
             pick = np.repeat(segments.first[entry] - np.cumsum(n) + n, n) + np.arange(n.sum())
             at, segment = np.repeat(at, n), segments.segment[pick]
+            head = segments.short[segment] & (segments.place[pick] == 0)
+            short, short_at = segment[head], at[head]
+            if len(short):
+                whole = _whole(segments, short, short_at, letters, kept, first)
+                short, short_at = short[whole], short_at[whole]
+            long = ~segments.short[segment]
+            at, segment, pick = at[long], segment[long], pick[long]
             diagonal = at - segments.place[pick] + SEGMENT
             # two rows of bands, shifted by half a band: any `edits` + 1 neighbouring diagonals lie within one
             band = np.concatenate([diagonal // width * 2, (diagonal + width // 2) // width * 2 + 1])
@@ -130,7 +156,9 @@ def _search(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             if len(segment):
                 edits, end = _aligned(segments, segment, letters, low, first[text], first[text + 1], width)
             good = edits <= segments.edits[segment]
-            segment, text, edits, end = segment[good], text[good], edits[good], end[good]
+            segment, edits = np.append(segment[good], short), np.append(edits[good], np.zeros(len(short), np.int64))
+            text = np.append(text[good], np.searchsorted(first, short_at, "right") - 1)
+            end = np.append(end[good], short_at + segments.length[short])
             start = np.maximum(end - segments.length[segment], first[text])
             heads = np.cumsum((data & 0xC0) != 0x80) - 1
             begin_char, end_char = heads[kept[start]] if len(start) else start, heads[kept[end - 1]] + 1 if len(end) else end
@@ -155,7 +183,8 @@ def benchmark_passages(
     """One row per document and benchmark item found in it: id, item_id, start, end, edits.
 
     start and end (code points, end exclusive) enclose all matched segments of the item, give or
-    take the edits; edits is that of the closest segment. Null texts and items contain nothing;
+    take the edits; edits is that of the closest segment. Items with fewer than Q letters and digits, a
+    word or two, say nothing about a leak and are not searched. Null texts and items contain nothing;
     repeated items count once, rows that repeat a document id count as one document.
     """
     spark = docs.sparkSession
