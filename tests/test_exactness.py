@@ -50,6 +50,18 @@ def test_crowded_date_is_dealt_over_a_grid_and_filtered_before_comparing(spark):
     assert candidates.count() == candidate_pairs(records, **columns, grid_names=3000).count()
 
 
+def test_pairs_are_compared_where_they_meet_and_never_shuffled(spark):
+    # made-up names, 300 with each birth date
+    draw = random.Random(3)
+    rows = [(1 + i % 3, i, "".join(draw.choices("aeioulnrst ", k=10)), f"1990-01-0{1 + i // 300}") for i in range(900)]
+    records = spark.createDataFrame(rows, "source int, id long, name string, dob string")
+    found = similar_pairs_across(records, source="source", id_col="id", name="name", block="dob")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    above_the_join = plan[: plan.index("Join Inner")]
+    assert "Aggregate" not in above_the_join and "levenshtein" in plan
+    assert found.count() == found.distinct().count() > 0
+
+
 @pytest.mark.parametrize("job", [medallion.run_medallion_refresh, summary.run_match_summary, linking.run_entity_crosswalk])
 def test_runs_on_two_folders_do_not_mix(spark, job):
     first = job(spark, sf_dir("0.001"))

@@ -1,106 +1,53 @@
 """Fuzzy record linkage: all pairs of records with equal block keys and similar names.
 
 A pair links when both block keys are equal and non-NULL and ``score(a, b) > t`` (see
-:mod:`touchline.functions.similarity`). Joining on the block key alone compares every pair
-inside a block, and one crowded block (a placeholder birth date, say) makes that quadratic
-in a single task. ``similar_pairs`` finds exactly the same pairs and compares pair by pair
-only inside small blocks:
-
-1. **Count filter.** A name is a multiset of characters; tag the k-th occurrence of a
-   character as token ``(char, k)`` so it becomes a set. ``d`` edits change at most ``d``
-   tokens, so a linked pair shares at least ``m - d`` tokens, with ``m`` the longer length.
-   ``score > t`` means ``d <= ceil(m (1 - t)) - 1``, so they share at least ``floor(m t) + 1``
-   tokens, and that bound grows with ``m``: a name of length ``L`` shares at least
-   ``floor(L t) + 1`` tokens with any name it links to.
-2. **Prefix filter** (Chaudhuri et al., ICDE 2006; Bayardo et al., WWW 2007). Order all tokens
-   globally, rarest first. Two sets that share at least ``c`` tokens have a common token among
-   the first ``|set| - c + 1`` of each. So each name emits only its ``L - floor(L t)`` rarest
-   tokens as ``(block, token)`` keys, and the candidate pairs are an equi-join on those keys.
-   Rare tokens make small join groups: a crowded block is split into many small keys.
-3. **Signature filter.** The characters of a birth date's names are few, so most pairs of a
-   crowded block still share a token. ``d`` edits leave at most ``d`` tokens of either name
-   without a partner, which a 128-bit signature per name checks by counting bits.
-4. **Verify** each distinct candidate with the exact score (bounded Levenshtein).
-
-The result is exact: no linked pair is missed and none is added. The candidate join of a crowded
-block is dealt over a grid: each name has a row as a left name and a column as a right name, so
-any two names meet in exactly one cell, and a cell's work is bounded however large the block is.
-
-Inputs must have one row per record id; repeated records are handled by the callers by
-counting copies rather than linking each copy.
+:mod:`touchline.functions.similarity`). ``similar_pairs`` compares names inside a block only,
+and tells most pairs apart without computing their distance:
+
+1. **Grid.** One crowded block (a placeholder birth date, say) would be compared in a single
+   task. It is dealt over a grid instead: each name has a row as a left name and a column as a
+   right name, so any two names meet in exactly one cell, and a cell's work is bounded however
+   large the block is.
+2. **Signature filter.** A name is a multiset of characters; tag the k-th occurrence of a
+   character as token ``(char, k)`` so it becomes a set. ``d`` edits leave at most ``d`` tokens
+   of either name without a partner, which a 128-bit signature per name checks by counting bits.
+3. **Verify** each remaining pair with the exact score (bounded Levenshtein) where it is found.
+
+The result is exact: no linked pair is missed and none is added. Only names are shuffled, never
+the pairs that are compared, so the data moved grows with the records and not with their pairs.
+
+Repeated rows count once here; callers that keep copies count them rather than linking each copy.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from touchline.functions.similarity import DEFAULT_THRESHOLD, bounded_distance, longer_length, max_distance
 
 
-def name_tokens(name: str) -> F.Column:
-    """Array of ``struct(ch, occ)``: each character tagged with its occurrence number."""
-    # one element per code point, so characters outside the BMP count once, as in ``length``
-    chars = F.regexp_extract_all(F.col(name), F.lit("(?s)(.)"), 1)
-    return F.transform(
-        chars,
-        lambda c, i: F.struct(
-            c.alias("ch"),
-            F.size(F.filter(F.slice(chars, F.lit(1), i + 1), lambda x: x == c)).alias("occ"),
-        ),
-    )
-
-
-def name_signature(name: str, half: int) -> F.Column:
-    """Half of a name's 128-bit signature, in which each token sets the bit its hash names.
+@F.pandas_udf(StructType().add("low", LongType()).add("high", LongType()))
+def name_signature(names: pd.Series) -> pd.DataFrame:
+    """A name's 128-bit signature, in which the k-th occurrence of each character sets a bit.
 
     A bit that only one of two names has stands for at least one token that only it has.
     """
-    slot = lambda t: F.pmod(F.xxhash64(t["ch"], t["occ"]), F.lit(128)).cast("int")
-    bit = lambda t: F.when(F.floor(slot(t) / 64) == half, F.call_function("shiftleft", F.lit(1).cast("bigint"), slot(t) % 64)).otherwise(0)
-    return F.aggregate(name_tokens(name), F.lit(0).cast("bigint"), lambda bits, t: bits.bitwiseOR(bit(t)))
-
-
-# The token order is taken from the data only while the table of distinct tokens stays
-# this small; it has one row per (character, occurrence), so real names stay far below it.
-MAX_RANKED_TOKENS = 4096
-
-
-def _token_rarity(tokens: DataFrame) -> dict | None:
-    """Frequency of every distinct token, or None when there are too many to ship to tasks."""
-    freq = tokens.groupBy("__tok").agg(F.count("*").alias("__freq"))
-    rows = freq.limit(MAX_RANKED_TOKENS + 1).collect()
-    if len(rows) > MAX_RANKED_TOKENS:
-        return None
-    return {(r["__tok"]["ch"], r["__tok"]["occ"]): r["__freq"] for r in rows}
-
-
-def _prefixes(names: DataFrame, threshold: float, rarity: dict | None) -> DataFrame:
-    """Explode each name's ``L - floor(L t)`` rarest tokens (ties broken by the token itself).
-
-    Ranking happens inside each row: tokens get their global frequency from a literal map,
-    are sorted and sliced, so no shuffle is needed to pick a prefix.
-    """
-    toks = name_tokens("__name")
-    if rarity:
-        keys = F.array(*[F.lit(f"{occ}:{ch}") for (ch, occ) in rarity])
-        vals = F.array(*[F.lit(int(v)) for v in rarity.values()])
-        lookup = F.map_from_arrays(keys, vals)
-        weight = lambda t: F.coalesce(
-            F.element_at(lookup, F.concat(t["occ"].cast("string"), F.lit(":"), t["ch"])), F.lit(0)
-        )
-    else:
-        # Without a data-driven order, any fixed total order keeps the filter exact.
-        weight = lambda t: F.xxhash64(t["ch"], t["occ"])
-    ranked = F.array_sort(F.transform(toks, lambda t: F.struct(weight(t).alias("w"), t["ch"].alias("ch"), t["occ"].alias("occ"))))
-    keep = (F.col("__len") - F.floor(F.col("__len") * F.lit(threshold))).cast("int")
-    return names.withColumn("__tok", F.explode(F.slice(ranked, F.lit(1), keep))).withColumn(
-        "__tok", F.struct(F.col("__tok.ch").alias("ch"), F.col("__tok.occ").alias("occ"))
-    )
-
-
-# Blocks with at most this many names are compared pair by pair; larger ones go through
-# the prefix filter, so no block ever costs more than this squared in one join group.
+    packed = bytearray()
+    for name in names:
+        seen, bits = {}, 0
+        for ch in name:
+            k = seen.get(ch, 0)
+            seen[ch] = k + 1
+            bits |= 1 << (ord(ch) + 43 * k) % 128
+        packed += bits.to_bytes(16, "little")
+    return pd.DataFrame(np.frombuffer(bytes(packed), "<i8").reshape(-1, 2), columns=["low", "high"])
+
+
+# Blocks with at most this many names are never divided.
 SMALL_BLOCK = 64
 
 # Names of a crowded block that share a row or column of its grid.
@@ -150,50 +97,38 @@ def candidate_pairs(
 ) -> DataFrame:
     """Every pair that can link, once, and the few others that pass the filters.
 
-    Columns: ``__ls``, ``__lid``, ``__rs``, ``__rid`` and the names ``__ln`` and ``__rn``. Blocks
-    of at most ``small_block`` names are joined on the block key alone, larger ones on block,
-    prefix token and grid cell. Both routes keep all linked pairs, so the split only changes the cost.
+    Columns: ``__ls``, ``__lid``, ``__rs``, ``__rid`` and the names ``__ln`` and ``__rn``. Blocks of
+    more than ``small_block`` names are dealt over a grid with ``grid_names`` to a line.
     """
     recs = records.select(
         F.col(source).alias("__s"), F.col(id_col).alias("__id"), F.col(name).alias("__name"), F.col(block).alias("__block")
+    ).distinct()
+    names = recs.where("__name IS NOT NULL AND __block IS NOT NULL AND length(__name) > 0")
+    # One row per distinct block key (for birth dates, bounded by the calendar).
+    sizes = names.groupBy("__block").agg(F.count("*").alias("__bsize"), F.min("__s").alias("__first"), F.max("__s").alias("__last"))
+    sized = names.join(sizes.where("__first < __last"), "__block").withColumns(
+        {"__len": F.length("__name"), "__sig": name_signature("__name")}
     )
-    names = recs.where("__name IS NOT NULL AND __block IS NOT NULL AND length(__name) > 0").withColumns(
-        {"__len": F.length("__name"), "__sig0": name_signature("__name", 0), "__sig1": name_signature("__name", 1)}
-    )
-    # Names per block: one row per distinct block key (for birth dates, bounded by the calendar).
-    sizes = names.groupBy("__block").agg(F.count("*").alias("__bsize"))
-    sized = names.join(sizes, "__block")
-    small = sized.where(F.col("__bsize") <= small_block)
-    large = sized.where(F.col("__bsize") > small_block)
-
-    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        columns = {"s": "__s", "id": "__id", "n": "__name", "len": "__len", "sig0": "__sig0", "sig1": "__sig1"}
-        l = left.select(*keys, *[F.col(c).alias(f"__l{short}") for short, c in columns.items()])
-        r = right.select(*keys, *[F.col(c).alias(f"__r{short}") for short, c in columns.items()])
-        most = max_distance(F.greatest("__llen", "__rlen"), threshold)
-        alone = lambda a, b: sum(F.bit_count(F.col(f"__{a}sig{i}").bitwiseAND(F.bitwise_not(f"__{b}sig{i}"))) for i in (0, 1))
-        return (
-            l.join(r, keys)
-            .where(F.col("__ls") < F.col("__rs"))
-            # the distance is at least the difference in length
-            .where(F.abs(F.col("__llen") - F.col("__rlen")) <= most)
-            .where((alone("l", "r") <= most) & (alone("r", "l") <= most))
-            .select("__ls", "__lid", "__rs", "__rid", "__ln", "__rn")
-        )
-
-    # Global token order for the prefix route: rarest first, by frequency in crowded blocks.
-    rarity = _token_rarity(large.select(F.explode(name_tokens("__name")).alias("__tok")))
-    tokens = _prefixes(large, threshold, rarity)
-    lines = F.ceil(F.col("__bsize") / grid_names)
+    lines = F.when(F.col("__bsize") <= small_block, F.lit(1).cast("bigint")).otherwise(F.ceil(F.col("__bsize") / grid_names))
     own, every = F.pmod(F.xxhash64("__id"), lines), F.explode(F.sequence(F.lit(0).cast("bigint"), lines - 1))
-    pairs = joined(small, small, ["__block"]).unionByName(
-        joined(
-            tokens.withColumn("__row", own).withColumn("__column", every),
-            tokens.withColumn("__column", own).withColumn("__row", every),
-            ["__block", "__tok", "__row", "__column"],
-        )
+
+    def side(names: DataFrame, short: str) -> DataFrame:
+        columns = {"s": "__s", "id": "__id", "n": "__name", "len": "__len", "low": "__sig.low", "high": "__sig.high"}
+        return names.select("__block", "__row", "__column", *[F.col(c).alias(f"__{short}{k}") for k, c in columns.items()])
+
+    # a block's last source has no partner to its right, its first none to its left
+    left = side(sized.where("__s < __last").withColumn("__row", own).withColumn("__column", every), "l")
+    right = side(sized.where("__s > __first").withColumn("__column", own).withColumn("__row", every), "r")
+    most = max_distance(F.greatest("__llen", "__rlen"), threshold)
+    alone = lambda a, b: sum(F.bit_count(F.col(f"__{a}{half}").bitwiseAND(F.bitwise_not(f"__{b}{half}"))) for half in ("low", "high"))
+    return (
+        left.join(right, ["__block", "__row", "__column"])
+        .where(F.col("__ls") < F.col("__rs"))
+        # the distance is at least the difference in length
+        .where(F.abs(F.col("__llen") - F.col("__rlen")) <= most)
+        .where((alone("l", "r") <= most) & (alone("r", "l") <= most))
+        .select("__ls", "__lid", "__rs", "__rid", "__ln", "__rn")
     )
-    return pairs.dropDuplicates(["__ls", "__lid", "__rs", "__rid"])
 
 
 def similar_pairs_across(
