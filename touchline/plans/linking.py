@@ -317,25 +317,23 @@ def best_matches(pairs12: DataFrame) -> DataFrame:
     """Pairs of provider 1 and 2 records that are each other's best candidate.
 
     A record's best candidate has the highest score, then the smaller provider id, then the
-    smaller name. Each side's best is one aggregate (``min`` of a struct), which combines
-    partially before the shuffle, so a record with very many candidates is never gathered
-    into one group.
+    smaller name. Each pair offers its two records to each other, and one aggregate (``min`` of a
+    struct) keeps each record's best. It combines partially before the shuffle, so a record with
+    very many candidates is never gathered into one group, and pairs are found only once.
     """
     p = pairs12.where((F.col("left_source") == 1) & (F.col("right_source") == 2))
-    best_for_left = p.groupBy("left_id").agg(
-        F.min(F.struct((-F.col("score")).alias("s"), F.col("right_id.provider_id").alias("i"),
-                       F.col("right_id.player_name").alias("n"), F.col("right_id").alias("id"))).alias("b")
-    ).select(F.col("left_id").alias("__l"), F.col("b.id").alias("__lbest"))
-    best_for_right = p.groupBy("right_id").agg(
-        F.min(F.struct((-F.col("score")).alias("s"), F.col("left_id.provider_id").alias("i"),
-                       F.col("left_id.player_name").alias("n"), F.col("left_id").alias("id"))).alias("b")
-    ).select(F.col("right_id").alias("__r"), F.col("b.id").alias("__rbest"))
-    mutual = (
-        p.join(best_for_left, (p["left_id"] == best_for_left["__l"]) & (p["right_id"] == best_for_left["__lbest"]))
-        .join(best_for_right, (p["right_id"] == best_for_right["__r"]) & (p["left_id"] == best_for_right["__rbest"]))
-    )
-    return mutual.select(
-        F.col("left_id.provider_id").alias("provider_id1"), F.col("right_id.provider_id").alias("provider_id2"), "score"
+
+    def offer(record: str, other: str) -> Column:
+        rank = F.struct((-F.col("score")).alias("s"), F.col(f"{other}_id.provider_id").alias("i"),
+                        F.col(f"{other}_id.player_name").alias("n"), F.col(f"{other}_id").alias("id"))
+        return F.struct(F.col(f"{record}_source").alias("source"), F.col(f"{record}_id").alias("id"), rank.alias("b"))
+
+    offers = p.select(F.explode(F.array(offer("left", "right"), offer("right", "left"))).alias("o")).select("o.*")
+    best = materialize(offers.groupBy("source", "id").agg(F.min("b").alias("b")))
+    of_left = best.where("source = 1").select(F.col("id").alias("l"), F.col("b.id").alias("r"), (-F.col("b.s")).alias("score"))
+    of_right = best.where("source = 2").select(F.col("b.id").alias("l"), F.col("id").alias("r"))
+    return of_left.join(of_right, ["l", "r"]).select(
+        F.col("l.provider_id").alias("provider_id1"), F.col("r.provider_id").alias("provider_id2"), "score"
     )
 
 
