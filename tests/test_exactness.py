@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import uuid
 
 import pytest
@@ -62,6 +63,22 @@ def test_pairs_are_compared_where_they_meet_and_never_shuffled(spark):
     assert found.count() == found.distinct().count() > 0
 
 
+def test_linked_sets_are_formed_in_place_and_once(spark, monkeypatch):
+    # made-up players; provider 3's record links to both others
+    schema = "provider_id long, player_name string, date_of_birth date"
+    blank = [F.lit(None).cast("string").alias(c) for c in ("first_name", "last_name", "gender", "country", "nickname", "nationality")]
+    lists = [
+        spark.createDataFrame([(k, name, dt.date(1990, 1, 1))], schema).select("*", *blank, F.lit(None).cast("int").alias("jersey_number"))
+        for k, name in ((1, "ana lima"), (2, "ana limas"), (3, "ana lima"))
+    ]
+    saved = []
+    monkeypatch.setattr(linking, "materialize", lambda df: saved.append(df) or df.checkpoint())
+    sets = linking.blend_records(*[p.select(*linking.EXTRA_FIELDS) for p in lists]).collect()
+    assert [(r["r1"]["provider_id"], r["r2"]["provider_id"], r["r3"]["provider_id"], r["n"]) for r in sets] == [(1, 2, 3, 1)]
+    plan = saved[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[id1#\d+, id2#\d+, id3#\d+\]", plan)
+
+
 @pytest.mark.parametrize("job", [medallion.run_medallion_refresh, summary.run_match_summary, linking.run_entity_crosswalk])
 def test_runs_on_two_folders_do_not_mix(spark, job):
     first = job(spark, sf_dir("0.001"))

@@ -10,11 +10,12 @@ How it runs on Spark:
 
 * Identical records are collapsed first and carry a copy count, so a record repeated many
   times is linked once; output rows are expanded back to their copies at the end.
-* Pairs come from :func:`touchline.operators.linkage.similar_pairs_across`, which compares
-  small birth-date blocks pair by pair and spreads the pairs of a crowded one over many tasks.
+* Pairs come from :func:`touchline.operators.linkage.similar_pairs_across`, which compares the
+  names of equal birth dates and spreads the pairs of a crowded date over many tasks.
 * The outer joins are rebuilt from pairs: matched pairs, plus records of each side with
   no partner. Provider 3 links to a provider 1+2 row through either record, which turns
-  the ``OR`` condition into two equi-joins on record ids.
+  the ``OR`` condition into two equi-joins on record ids; each brings the ids linked to one
+  record as a list, so the linked sets are formed in place instead of being shuffled.
 """
 
 from __future__ import annotations
@@ -102,28 +103,26 @@ def blend_records(p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float
         .unionByName(d2.join(p12, "id2", "left_anti").select(*_null_side(1, t), "id2", "r2", F.col("n2").alias("n")))
     )
 
-    p13 = pairs_of(pairs, 1, 3).select("id1", "id3")
-    p23 = pairs_of(pairs, 2, 3).select("id2", "id3")
-    via1 = ab.where(F.col("id1").isNotNull()).join(p13, "id1").select("id1", "id2", "id3")
-    via2 = ab.where(F.col("id2").isNotNull()).join(p23, "id2").select("id1", "id2", "id3")
-    abc = via1.unionByName(via2).distinct()
-
-    def same_ab(left: DataFrame, right: DataFrame):
-        return left["id1"].eqNullSafe(right["__k1"]) & left["id2"].eqNullSafe(right["__k2"])
-
-    abc_k = abc.select(F.col("id1").alias("__k1"), F.col("id2").alias("__k2"), "id3")
-    matched = (
-        ab.join(abc_k, same_ab(ab, abc_k))
-        .join(d3, "id3")
-        .select("id1", "r1", "id2", "r2", "id3", F.col("r3"), (F.col("n") * F.col("n3")).alias("n"))
-    )
-    ab_alone = ab.join(abc_k, same_ab(ab, abc_k), "left_anti").select("id1", "r1", "id2", "r2", *_null_side(3, t), "n")
+    def attach(rows: DataFrame, found: DataFrame, k: int) -> DataFrame:
+        """Left join on ``id{k}``. Rows without one find nothing, and are keyed by another id so
+        that they do not all meet in one task."""
+        found = found.withColumnRenamed(f"id{k}", "__key")
+        key = F.coalesce(f"id{k}", *[c for c in ("id1", "id2") if c != f"id{k}"])
+        return rows.join(found, (key == F.col("__key")) & F.col(f"id{k}").isNotNull(), "left").drop("__key")
+
+    # Provider 3 records linked to each record; one that links through both records of a row joins it once.
+    for k in (1, 2):
+        ab = attach(ab, pairs_of(pairs, k, 3).groupBy(f"id{k}").agg(F.collect_list("id3").alias(f"via{k}")), k)
+    none = F.array().cast("array<struct<h1:bigint,h2:bigint>>")
+    linked = F.array_union(F.coalesce("via1", none), F.coalesce("via2", none))
+    rows = attach(ab.select("id1", "r1", "id2", "r2", "n", F.explode_outer(linked).alias("id3")), d3, 3)
+    with_ab = rows.select("id1", "r1", "id2", "r2", "id3", "r3", (F.col("n") * F.coalesce("n3", F.lit(1))).alias("n"))
     linked3 = pairs.where(F.col("right_source") == 3).select(F.col("right_id").alias("id3"))
     c_alone = d3.join(linked3, "id3", "left_anti").select(
         *_null_side(1, t), *_null_side(2, t), "id3", "r3", F.col("n3").alias("n")
     )
     # Saved once: every report expands or aggregates these rows, in several branches.
-    return materialize(matched.unionByName(ab_alone).unionByName(c_alone))
+    return materialize(with_ab.unionByName(c_alone))
 
 
 def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int | None = None) -> DataFrame:
