@@ -112,3 +112,21 @@ def test_clusters_are_connected_components(spark, folder):
         expected += [(x[0], x[1], m[0], m[1]) for x in members]
     got = linking.clusters(normalize_all(*raw))
     assert_same_rows(rows_of_spark(got), expected, "clusters")
+
+
+def test_linked_sets_are_neither_shuffled_nor_saved(spark, monkeypatch):
+    raw, p = _plain(spark, "sf0.001")
+    saved = []
+    monkeypatch.setattr(linking, "materialize", lambda df: saved.append(df.columns) or df.checkpoint())
+    records = linking.blend_records(*linking.normalized_providers(*raw), fields=linking.CROSSWALK_FIELDS)
+    assert records.count() <= len(blend_rows(*p))
+    assert saved and not any({"r1", "r2", "r3"} <= set(columns) for columns in saved)
+    assert set(records.schema["r1"].dataType.names) == set(linking.CROSSWALK_FIELDS)
+
+
+def test_records_with_very_many_copies_are_all_kept(spark, monkeypatch):
+    monkeypatch.setattr(linking, "COPY_CHUNK", 4)
+    raw, p = _plain(spark, "sf0.001")
+    raw = [df.union(df) for df in raw]
+    rows = blend_rows(*[rows + rows for rows in p])
+    assert linking.crosswalk(*raw).count() == len(rows)

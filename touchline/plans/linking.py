@@ -13,13 +13,16 @@ How it runs on Spark:
 * Pairs come from :func:`touchline.operators.linkage.similar_pairs_across`, which compares the
   names of equal birth dates and spreads the pairs of a crowded date over many tasks.
 * The outer joins are rebuilt from pairs: matched pairs, plus records of each side with
-  no partner. Provider 3 links to a provider 1+2 row through either record, which turns
-  the ``OR`` condition into two equi-joins on record ids; each brings the ids linked to one
-  record as a list, so the linked sets are formed in place instead of being shuffled.
+  no partner. Provider 3 links to a provider 1+2 row through either record, so each record
+  brings the provider 3 records linked to it as a list. The linked sets are formed from these
+  lists in the last step: far more sets than records can exist, and none is shuffled or saved.
+* A report names the fields that it needs; the others are left out before anything is linked.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ from touchline.sources.tables import Layers, insert_overwrite, save_as_table
 
 EXTRA_FIELDS = tuple(f.name for f in PLAYER_EXTRA.fields)
 BASE_FIELDS = tuple(f.name for f in PLAYER.fields)
+CROSSWALK_FIELDS = ("player_name", "date_of_birth", "provider_id", "nickname")
 
 # Multiplicities above this are expanded in steps so that no single task emits them all.
 COPY_CHUNK = 4096
@@ -61,32 +65,36 @@ def pairs_of(pairs: DataFrame, ka: int, kb: int) -> DataFrame:
 def _null_side(k: int, struct_type) -> list[F.Column]:
     """An absent provider: NULL id and NULL record."""
     return [
-        F.lit(None).cast("struct<h1:bigint,h2:bigint>").alias(f"id{k}"),
+        F.lit(None).cast("bigint").alias(f"id{k}"),
         F.lit(None).cast(struct_type).alias(f"r{k}"),
     ]
 
 
-def blend_records(p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def blend_records(
+    p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float = DEFAULT_THRESHOLD, fields: tuple[str, ...] = EXTRA_FIELDS
+) -> DataFrame:
     """Linked record sets before copy expansion: ``id1..3``, ``r1..3`` (NULL when absent), ``n`` copies.
 
     ``p1``..``p3`` are normalized provider lists. The distinct records and the linked pairs
-    are each saved once (``materialize``) because every later join reads them again.
+    are each saved once (``materialize``) because every later join reads them again. The records
+    keep only ``fields``, which must include the name and birth date; those that differ in other
+    fields only become copies of each other. No row has more than ``COPY_CHUNK`` copies, save those
+    that ``split_copies`` leaves whole.
     """
-    p3_full = p3.select(
-        *[F.col(f) if f in p3.columns else F.lit(None).cast(PLAYER_EXTRA[f].dataType).alias(f) for f in EXTRA_FIELDS]
-    )
-    recs = materialize(
-        distinct_records(p1, 0).withColumn("src", F.lit(1))
-        .unionByName(distinct_records(p2, 0).withColumn("src", F.lit(2)))
-        .unionByName(distinct_records(p3_full, 0).withColumn("src", F.lit(3)))
-    )
+    def kept(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f) if f in df.columns else F.lit(None).cast(PLAYER_EXTRA[f].dataType).alias(f) for f in fields])
+
+    records = distinct_records(kept(p1), 0).withColumn("src", F.lit(1))
+    for k, df in ((2, p2), (3, p3)):
+        records = records.unionByName(distinct_records(kept(df), 0).withColumn("src", F.lit(k)))
+    # numbers are shorter than content ids; a record's links are kept as lists of them
+    recs = materialize(records.withColumn("id0", F.monotonically_increasing_id()))
 
     def side(k: int) -> DataFrame:
         return recs.where(F.col("src") == k).select(
             F.col("id0").alias(f"id{k}"), F.col("r0").alias(f"r{k}"), F.col("n0").alias(f"n{k}")
         )
 
-    d1, d2, d3 = side(1), side(2), side(3)
     t = recs.schema["r0"].dataType
     pairs = materialize(
         similar_pairs_across(
@@ -95,38 +103,46 @@ def blend_records(p1: DataFrame, p2: DataFrame, p3: DataFrame, threshold: float
         )
     )
 
+    d1, d2, d3 = side(1), side(2), side(3)
     p12 = pairs_of(pairs, 1, 2).select("id1", "id2")
-    both = p12.join(d1, "id1").join(d2, "id2")
-    ab = (
-        both.select("id1", "r1", "id2", "r2", (F.col("n1") * F.col("n2")).alias("n"))
-        .unionByName(d1.join(p12, "id1", "left_anti").select("id1", "r1", *_null_side(2, t), F.col("n1").alias("n")))
-        .unionByName(d2.join(p12, "id2", "left_anti").select(*_null_side(1, t), "id2", "r2", F.col("n2").alias("n")))
-    )
 
-    def attach(rows: DataFrame, found: DataFrame, k: int) -> DataFrame:
-        """Left join on ``id{k}``. Rows without one find nothing, and are keyed by another id so
-        that they do not all meet in one task."""
-        found = found.withColumnRenamed(f"id{k}", "__key")
-        key = F.coalesce(f"id{k}", *[c for c in ("id1", "id2") if c != f"id{k}"])
-        return rows.join(found, (key == F.col("__key")) & F.col(f"id{k}").isNotNull(), "left").drop("__key")
-
-    # Provider 3 records linked to each record; one that links through both records of a row joins it once.
-    for k in (1, 2):
-        ab = attach(ab, pairs_of(pairs, k, 3).groupBy(f"id{k}").agg(F.collect_list("id3").alias(f"via{k}")), k)
-    none = F.array().cast("array<struct<h1:bigint,h2:bigint>>")
-    linked = F.array_union(F.coalesce("via1", none), F.coalesce("via2", none))
-    rows = attach(ab.select("id1", "r1", "id2", "r2", "n", F.explode_outer(linked).alias("id3")), d3, 3)
-    with_ab = rows.select("id1", "r1", "id2", "r2", "id3", "r3", (F.col("n") * F.coalesce("n3", F.lit(1))).alias("n"))
+    def with_third(d: DataFrame, k: int) -> DataFrame:
+        """Provider ``k``'s records, each with the provider 3 records linked to it."""
+        linked = pairs_of(pairs, k, 3).join(d3, "id3").groupBy(f"id{k}").agg(F.collect_list(F.struct("id3", "r3", "n3")).alias("via"))
+        return d.join(linked, f"id{k}", "left")
+
+    def add_third(rows: DataFrame, via: Column) -> DataFrame:
+        """Each row with each of ``via``, or as it is if there is none."""
+        rows = rows.select("id1", "r1", "id2", "r2", "n", F.explode_outer(via).alias("c"))
+        return rows.select("id1", "r1", "id2", "r2", "c.id3", "c.r3", (F.col("n") * F.coalesce("c.n3", F.lit(1))).alias("n"))
+
+    v1, v2 = with_third(d1, 1), with_third(d2, 2)
+    n12 = (F.col("n1") * F.col("n2")).alias("n")
+    through1 = p12.join(d2, "id2").join(v1.where("via IS NOT NULL"), "id1").select("id1", "r1", "id2", "r2", n12, "via")
+    # One that links through both records of a row joins it once, through the first.
+    seen = F.coalesce("via.id3", F.array().cast("array<bigint>")).alias("seen")
+    rest = F.filter("via", lambda c: ~F.array_contains("seen", c["id3"])).alias("rest")
+    through2 = p12.join(v1.select("id1", "r1", "n1", seen), "id1").join(v2, "id2").select("id1", "r1", "id2", "r2", n12, "seen", rest)
+    alone1 = v1.join(p12, "id1", "left_anti").select("id1", "r1", *_null_side(2, t), F.col("n1").alias("n"), "via")
+    alone2 = v2.join(p12, "id2", "left_anti").select(*_null_side(1, t), "id2", "r2", F.col("n2").alias("n"), "via")
+    with_ab = (
+        add_third(through1, F.col("via"))
+        .unionByName(add_third(through2.where("size(rest) > 0 OR size(seen) = 0"), F.col("rest")))
+        .unionByName(add_third(alone1, F.col("via")))
+        .unionByName(add_third(alone2, F.col("via")))
+    )
     linked3 = pairs.where(F.col("right_source") == 3).select(F.col("right_id").alias("id3"))
     c_alone = d3.join(linked3, "id3", "left_anti").select(
         *_null_side(1, t), *_null_side(2, t), "id3", "r3", F.col("n3").alias("n")
     )
-    # Saved once: every report expands or aggregates these rows, in several branches.
-    return materialize(with_ab.unionByName(c_alone))
+    rows = with_ab.unionByName(c_alone)
+    most = math.prod(r[0] for r in recs.groupBy("src").agg(F.max("n0")).collect())
+    # Splitting reads the rows several times, so they are saved, but only if a row can have that many copies.
+    return rows if most <= COPY_CHUNK else split_copies(materialize(rows))
 
 
-def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int | None = None) -> DataFrame:
-    """Repeat each row ``n`` times without building a large array in any row.
+def split_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int | None = None) -> DataFrame:
+    """Divide rows with many copies into several rows with fewer, so that no task has to repeat them all.
 
     Rows with more than ``chunk`` copies are split into at most ``chunk`` pieces of nearly
     equal count, spread round-robin over tasks, and split again until every piece holds at
@@ -157,7 +173,17 @@ def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels:
     out = ready[0]
     for r in ready[1:]:
         out = out.unionByName(r)
-    return out.withColumn("__c", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(n)))).drop("__c", n)
+    return out
+
+
+def repeat_rows(df: DataFrame, n: str = "n") -> DataFrame:
+    """Repeat each row ``n`` times, where it stands."""
+    return df.withColumn("__c", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(n)))).drop("__c", n)
+
+
+def expand_copies(df: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, levels: int | None = None) -> DataFrame:
+    """Repeat each row ``n`` times without building a large array in any row."""
+    return repeat_rows(split_copies(df, n, chunk, levels), n)
 
 
 def global_player_id(r1: str = "r1", r2: str = "r2", r3: str = "r3", hash_name: str = "murmur3") -> F.Column:
@@ -179,7 +205,7 @@ def _provider_struct(r: str, fields) -> F.Column:
 
 def blend_view(records: DataFrame) -> DataFrame:
     """Public blend rows (one per copy): global id and one struct per provider."""
-    return expand_copies(
+    return repeat_rows(
         records.select(
             global_player_id().alias("global_player_id"),
             _provider_struct("r1", EXTRA_FIELDS).alias("provider_1"),
@@ -196,7 +222,7 @@ def crosswalk_view(records: DataFrame) -> DataFrame:
         F.col("r2")["nickname"], F.col("r1")["player_name"], F.col("r2")["player_name"], F.col("r3")["player_name"]
     )
     dob = F.coalesce(*[F.col(r)["date_of_birth"] for r in ("r1", "r2", "r3")])
-    return expand_copies(
+    return repeat_rows(
         records.select(
             global_player_id().alias("global_player_id"),
             name.alias("name"),
@@ -224,7 +250,8 @@ def blend(p1: DataFrame, p2: DataFrame, p3: DataFrame) -> DataFrame:
 
 def crosswalk(p1: DataFrame, p2: DataFrame, p3: DataFrame) -> DataFrame:
     """The player id table from raw provider lists."""
-    return conform(crosswalk_view(blend_records(*normalized_providers(p1, p2, p3))), PLAYER_ID_TABLE, "player_id_table")
+    records = blend_records(*normalized_providers(p1, p2, p3))
+    return conform(crosswalk_view(records), PLAYER_ID_TABLE, "player_id_table")
 
 
 # Reports on the blend.
@@ -232,20 +259,14 @@ def crosswalk(p1: DataFrame, p2: DataFrame, p3: DataFrame) -> DataFrame:
 
 def unmatched(records: DataFrame) -> DataFrame:
     """Records linked to no other provider, one row per copy."""
-    parts = []
-    for k in (1, 2, 3):
-        others = [o for o in (1, 2, 3) if o != k]
-        alone = F.col(f"id{k}").isNotNull() & F.col(f"id{others[0]}").isNull() & F.col(f"id{others[1]}").isNull()
-        parts.append(
-            records.where(alone).select(
-                F.lit(k).alias("provider"),
-                F.col(f"r{k}")["provider_id"].alias("provider_id"),
-                F.col(f"r{k}")["player_name"].alias("player_name"),
-                F.col(f"r{k}")["date_of_birth"].alias("date_of_birth"),
-                "n",
-            )
+    present = sum(F.col(f"id{k}").isNotNull().cast("int") for k in (1, 2, 3))
+    record = F.coalesce("r1", "r2", "r3")
+    provider = F.when(F.col("id1").isNotNull(), 1).when(F.col("id2").isNotNull(), 2).otherwise(3)
+    return repeat_rows(
+        records.where(present == 1).select(
+            provider.alias("provider"), *[record[c].alias(c) for c in ("provider_id", "player_name", "date_of_birth")], "n"
         )
-    return expand_copies(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    )
 
 
 def conflicts(records: DataFrame) -> DataFrame:
@@ -267,7 +288,7 @@ def conflicts(records: DataFrame) -> DataFrame:
         disagree(c).alias("country_conflict"),
         "n",
     )
-    return expand_copies(out.where(F.col("gender_conflict") | F.col("country_conflict")))
+    return repeat_rows(out.where(F.col("gender_conflict") | F.col("country_conflict")))
 
 
 def id_collisions(records: DataFrame) -> DataFrame:
@@ -450,8 +471,10 @@ def name_linkage(normalized: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 # Runners.
 
 
-def _records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return blend_records(*normalized_providers(*read_providers(spark, source_dir)))
+def _records(spark: SparkSession, source_dir: str, *fields: str) -> DataFrame:
+    """Linked record sets whose records have the name, the birth date and ``fields``."""
+    providers = normalized_providers(*read_providers(spark, source_dir))
+    return blend_records(*providers, fields=("player_name", "date_of_birth", *fields))
 
 
 def run_entity_blend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -473,19 +496,19 @@ def run_entity_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_crosswalk_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unmatched(_records(spark, source_dir))
+    return unmatched(_records(spark, source_dir, "provider_id", "gender", "country", "nickname"))
 
 
 def run_crosswalk_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return conflicts(_records(spark, source_dir))
+    return conflicts(_records(spark, source_dir, "provider_id", "gender", "country"))
 
 
 def run_crosswalk_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return id_collisions(_records(spark, source_dir))
+    return id_collisions(_records(spark, source_dir, "provider_id", "gender", "country", "nickname"))
 
 
 def run_provider_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coverage(crosswalk_view(_records(spark, source_dir)))
+    return coverage(crosswalk_view(_records(spark, source_dir, "provider_id", "gender", "country", "nickname")))
 
 
 def _normalized(spark: SparkSession, source_dir: str) -> DataFrame:
