@@ -154,3 +154,27 @@ def test_expand_copies_repeats_rows_exactly(spark, levels):
     out = linking.expand_copies(df, chunk=16, levels=levels)
     got = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert got == {"a": 1, "b": 3, "c": 5000, "d": 40_000}
+
+
+def test_components_save_only_what_is_still_apart(spark, monkeypatch):
+    groups = 40
+    nodes = spark.range(3 * groups).select(F.col("id").alias("node"))
+    edges = spark.range(groups).selectExpr("explode(array(struct(3*id a, 3*id+1 b), struct(3*id+1 a, 3*id+2 b), struct(3*id+2 a, 3*id b))) e").select("e.*")
+    saved = []
+
+    def save(df):
+        out = df.checkpoint()
+        saved.append(out.count())
+        return out
+
+    monkeypatch.setattr(linking, "materialize", save)
+    labels = {r["node"]: r["label"] for r in linking.connected_components(nodes, edges).collect()}
+    assert labels == {n: n - n % 3 for n in range(3 * groups)}
+    assert sum(saved) == 9 * groups  # edges, merges and result, once each
+
+
+def test_components_of_a_long_chain(spark):
+    nodes = spark.range(60).select(F.col("id").alias("node"))
+    edges = spark.range(49).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = {r["node"]: r["label"] for r in linking.connected_components(nodes, edges).collect()}
+    assert labels == {n: 0 if n < 50 else n for n in range(60)}
