@@ -250,7 +250,7 @@ def blend(p1: DataFrame, p2: DataFrame, p3: DataFrame) -> DataFrame:
 
 def crosswalk(p1: DataFrame, p2: DataFrame, p3: DataFrame) -> DataFrame:
     """The player id table from raw provider lists."""
-    records = blend_records(*normalized_providers(p1, p2, p3))
+    records = blend_records(*normalized_providers(p1, p2, p3), fields=CROSSWALK_FIELDS)
     return conform(crosswalk_view(records), PLAYER_ID_TABLE, "player_id_table")
 
 
