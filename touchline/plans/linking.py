@@ -519,7 +519,7 @@ def run_crosswalk_id_collisions(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_provider_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return coverage(crosswalk_view(_records(spark, source_dir, "provider_id", "gender", "country", "nickname")))
+    return coverage(crosswalk_view(_records(spark, source_dir, *CROSSWALK_FIELDS[2:])))
 
 
 def _normalized(spark: SparkSession, source_dir: str) -> DataFrame:
