@@ -170,7 +170,7 @@ def test_components_save_only_what_is_still_apart(spark, monkeypatch):
     monkeypatch.setattr(linking, "materialize", save)
     labels = {r["node"]: r["label"] for r in linking.connected_components(nodes, edges).collect()}
     assert labels == {n: n - n % 3 for n in range(3 * groups)}
-    assert sum(saved) == 9 * groups  # edges, merges and result, once each
+    assert sum(saved) == 5 * groups  # two of a group's three edges, which connect it, and the result
 
 
 def test_components_of_a_long_chain(spark):
@@ -178,3 +178,19 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(49).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     labels = {r["node"]: r["label"] for r in linking.connected_components(nodes, edges).collect()}
     assert labels == {n: 0 if n < 50 else n for n in range(60)}
+
+
+@pytest.mark.parametrize("few", [0, 200_000])
+@pytest.mark.parametrize("node", ["id", "concat('club ', lpad(id, 3, '0'))", "struct(id % 2 AS provider, id AS number)"])
+def test_components_of_any_nodes_and_size(spark, monkeypatch, few, node):
+    monkeypatch.setattr(linking, "LINKS_AT_ONCE", few)  # 0: all links are merged in rounds
+    ids = spark.range(90)
+    nodes = ids.selectExpr(f"{node} AS node")
+    earlier = ids.where("id < 71").selectExpr("id + 9 AS later", f"{node} AS b")
+    edges = ids.where("id >= 9 AND id < 80").selectExpr("id AS later", f"{node} AS a").join(earlier, "later")
+    got = {r["node"]: r["label"] for r in linking.connected_components(nodes, edges).collect()}
+    in_order = [r["node"] for r in ids.selectExpr("id", f"{node} AS node").orderBy("id").collect()]
+    groups = {}
+    for i, n in enumerate(in_order):
+        groups.setdefault(i % 9 if i < 80 else i, []).append(n)
+    assert got == {n: min(group) for group in groups.values() for n in group}

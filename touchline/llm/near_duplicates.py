@@ -37,7 +37,6 @@ VALUES = 64
 TREES = 16
 DEPTH = 3
 NEIGHBOURS, FAR_NEIGHBOURS = 1, 8
-LINKS_PER_TASK = 200_000
 #: How far below the asked similarity the estimate from signatures may lie, in standard errors; a link
 #: is lost by that with a chance of about three in ten million.
 MARGIN = 5
@@ -298,32 +297,6 @@ def forest_pairs(signatures: DataFrame, reach: int, least: float, connected: boo
     return ordered.mapInArrow(_neighbours(reach, least), "a bigint, b bigint").distinct()
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from each document to the smallest one that this task's links connect it with."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    for batch in batches:
-        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
-            a, b = root(a), root(b)
-            parent[max(a, b)] = min(a, b)
-    stars = [(root(x), x) for x in parent]
-    for column in [list(zip(*(s for s in stars if s[0] != s[1]), strict=True))]:
-        if column:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in column], names=["a", "b"])
-
-
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Label of each node's component. Crowded groups have far more links than documents, so tasks
-    first reduce shares of LINKS_PER_TASK saved links to forests that connect the same documents."""
-    tasks = max(1, -(-links.count() // LINKS_PER_TASK))
-    return connected_components(nodes, links.coalesce(tasks).mapInArrow(_forest, "a bigint, b bigint"))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """One row per row of `docs`: id, n_shingles, component_id, kept.
 
@@ -360,7 +333,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def labelled(links: DataFrame) -> DataFrame:
         nodes = saved(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "linked-ids")
-        return components(nodes, links).withColumnRenamed("node", "id")
+        return connected_components(nodes, links).withColumnRenamed("node", "id")
 
     # each search leaves to the next the documents that it could not compare with all others near them
     near = saved(forest_pairs(sets.select("id", "signature", F.col("id").alias("label")), NEIGHBOURS, least), "near-pairs")
