@@ -47,3 +47,19 @@ def test_numbers_have_no_gaps(spark):
     got = player_ids.numbered(rows, 10, "n").collect()
     assert sorted(r.n for r in got) == list(range(11, 11 + len(got)))
     assert player_ids.numbered(rows.limit(0), 10, "n").count() == 0
+
+
+def test_a_run_saves_records_and_new_players_once(register, monkeypatch):
+    saved = []
+
+    def save(df):
+        out = df.checkpoint()
+        saved.append(out.count())
+        return out
+
+    monkeypatch.setattr(player_ids, "materialize", save)
+    records = [(1, 10, "a", "1990-01-01"), (2, 20, "a", "1990-01-01"), (1, 11, "b", "1991-01-01")]
+    register(*records)
+    assert sum(saved) == 3 + 2
+    register(*records)
+    assert sum(saved) == 3 + 2 + 3

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.plans.linking import clusters
 from touchline.schemas import PLAYER_ID_REGISTER
 from touchline.session import materialize
-from touchline.sources.tables import Layers, insert_overwrite, read_table
+from touchline.sources.tables import Layers, insert_overwrite, read_table, remove_stage
 
 RECORD, PLAYER = ["provider", "provider_id"], ["cluster_provider", "cluster_id"]
 
@@ -43,7 +43,7 @@ def register_players(normalized: DataFrame, layers: Layers) -> DataFrame:
     spark = normalized.sparkSession
     layers.create_databases()
     table = layers.create_table(layers.silver, "player_id_register", PLAYER_ID_REGISTER)
-    known = materialize(read_table(spark, table))
+    known = read_table(spark, table)
     last_run, last_id = known.agg(F.coalesce(F.max("first_run"), F.lit(0)), F.coalesce(F.max("first_id"), F.lit(0))).first()
     records = materialize(clusters(normalized).join(known, RECORD, "left"))
 
@@ -57,5 +57,8 @@ def register_players(normalized: DataFrame, layers: Layers) -> DataFrame:
         *RECORD, "player_id", F.coalesce("first_id", "player_id").alias("first_id"), F.coalesce("first_run", F.lit(last_run + 1)).alias("first_run")
     )
     gone = known.join(records, RECORD, "left_anti")
-    insert_overwrite(materialize(current.unionByName(gone)), table)
+    stage = layers.stage_folder("player_id_register")
+    current.unionByName(gone).write.parquet(stage)
+    insert_overwrite(spark.read.schema(PLAYER_ID_REGISTER).parquet(stage), table)
+    remove_stage(spark, stage)
     return read_table(spark, table)
