@@ -77,3 +77,11 @@ def test_models_beat_constant_baselines(spark, sf001):
     d, d0 = jj.agg(dev(F.col("expected_goals")), dev(F.lit(mu))).first()
     assert g.where(F.col("expected_goals") <= 0).count() == 0
     assert d <= 0.97 * d0
+
+
+def test_features_are_worked_out_once(spark, sf0001, res_small):
+    ratings = latest_ratings(read_raw(spark, sf0001, "club_ratings"))
+    for predicted in (models.home_win_probability(res_small, ratings), models.expected_goals(res_small, ratings)):
+        # scoring reads saved features instead of joining and shuffling the feeds again
+        plan = predicted._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan

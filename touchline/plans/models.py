@@ -34,6 +34,7 @@ from touchline.operators.temporal import asof_join, date_range
 from touchline.plans.linking import connected_components
 from touchline.plans.matches import appearances, results
 from touchline.plans.ratings import latest_ratings
+from touchline.session import materialize
 from touchline.sources.raw import read_raw
 
 START_RATING = 1500.0
@@ -157,7 +158,10 @@ def massey(res: DataFrame) -> DataFrame:
 
 
 def pre_match_features(res: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per result: both sides' ratings in force the day before, and form over the five results before match day."""
+    """Per result: both sides' ratings in force the day before, and form over the five results before match day.
+
+    Saved once, since training passes over them many times and scoring once more.
+    """
     day_before = res.withColumn("__asof", F.date_sub("date", 1))
     clip = date_range(day_before, "__asof")
     out = day_before
@@ -181,12 +185,12 @@ def pre_match_features(res: DataFrame, ratings: DataFrame) -> DataFrame:
             "match_id", *[F.col(c).alias(f"{side}_{c}") for c in ("form", "gf5", "ga5")]
         )
         out = out.join(f, "match_id", "left")
-    return out.withColumns(
+    return materialize(out.withColumns(
         {
             "home_elo": F.coalesce("home_elo", F.lit(START_RATING)),
             "away_elo": F.coalesce("away_elo", F.lit(START_RATING)),
         }
-    ).withColumn("elo_diff", F.col("home_elo") - F.col("away_elo")).drop("__asof")
+    ).withColumn("elo_diff", F.col("home_elo") - F.col("away_elo")).drop("__asof"))
 
 
 def home_win_probability(res: DataFrame, ratings: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
